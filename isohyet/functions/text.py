@@ -19,12 +19,12 @@ METRIC_UNITS = {
 
 
 def fixed(value: Column, digits: int) -> Column:
-    """``value`` with exactly ``digits`` decimals and no grouping; NULL stays NULL.
+    """``value`` as a double with exactly ``digits`` decimals and no grouping; NULL stays NULL.
 
-    ``format_string`` formats with ``java.util.Formatter`` (half-up rounding, ``.`` as
-    the separator); NULL is guarded first because it would otherwise render as text.
+    ``format_number`` rounds the exact binary value half-to-even, the same rule as
+    Python's and C's ``%.Nf``; its thousands separators are removed.
     """
-    return F.when(value.isNotNull(), F.format_string(f"%.{digits}f", value))
+    return F.regexp_replace(F.format_number(value.cast("double"), digits), ",", "")
 
 
 def fixed_or_missing(value: Column, digits: int) -> Column:

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.frames import with_positions, with_scalars
 from isohyet.functions.time import format_day_minute, hours_between, utc_wall_clock, wall_clock
-from isohyet.operators.layers import exact_mean
+from isohyet.operators.layers import (
+    GOLD_DAILY_CURRENT_SQL,
+    INGESTION_RUNS_SQL,
+    SILVER_HOURLY_HISTORY_SQL,
+    exact_mean,
+)
+from isohyet.operators.versions import DAILY_LATEST_VERSION_SQL, HOURLY_LATEST_VERSION_SQL
 from isohyet.schemas import DISPLAY_ZONE, SUM_TYPE
 
 HOUR_MICROS = 3_600_000_000
@@ -252,3 +258,98 @@ def repeated_payloads(bronze: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select("first_id", "city", "ingestion_time", "copies")
     )
+
+
+# Reference SQL (DuckDB dialect), used by the test suite.
+DAY_COMPLETENESS_SQL = f"""
+SELECT bronze_record_id, city, CAST(record_time AS DATE) AS day, COUNT(*) AS hours,
+    COUNT(DISTINCT record_time) AS distinct_hours, COUNT(temperature_2m) AS temperatures,
+    COUNT(DISTINCT record_time) = 24 AS complete
+FROM ({SILVER_HOURLY_HISTORY_SQL}) WHERE record_time IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+HOURLY_GAPS_SQL = f"""
+WITH h AS (SELECT DISTINCT bronze_record_id, city, record_time FROM ({SILVER_HOURLY_HISTORY_SQL})
+           WHERE record_time IS NOT NULL),
+n AS (SELECT bronze_record_id, city, record_time AS gap_start,
+             lead(record_time) OVER (PARTITION BY bronze_record_id ORDER BY record_time) AS gap_end FROM h)
+SELECT bronze_record_id, city, gap_start, gap_end,
+    CAST(floor((epoch_us(gap_end) - epoch_us(gap_start) - 1) / 3600000000) AS BIGINT) AS missing_hours
+FROM n WHERE gap_end IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 3600000000
+"""
+
+MONTHLY_CITY_SUMMARY_SQL = f"""
+SELECT city, CAST(date_trunc('month', day) AS DATE) AS month, COUNT(*) AS days, AVG(avg_temp) AS avg_temp,
+    MAX(max_temp) AS max_temp, CAST(SUM(total_precipitation) AS DECIMAL(28,6)) AS total_precipitation,
+    CAST(SUM(total_et0_fao_evapotranspiration) AS DECIMAL(28,6)) AS total_et0_fao_evapotranspiration
+FROM ({DAILY_LATEST_VERSION_SQL}) GROUP BY 1, 2
+"""
+
+ET0_ROLLING_WEEK_SQL = f"""
+WITH d AS (SELECT * FROM ({DAILY_LATEST_VERSION_SQL})),
+r AS (
+    SELECT a.city, a.day,
+        CAST(SUM(b.total_precipitation) AS DECIMAL(38,6)) AS rain_7d,
+        CAST(SUM(b.total_et0_fao_evapotranspiration) AS DECIMAL(38,6)) AS et0_7d
+    FROM d a JOIN d b ON a.city = b.city AND b.day BETWEEN a.day - 6 AND a.day
+    GROUP BY a.city, a.day
+)
+SELECT city, day, rain_7d, et0_7d, CAST(rain_7d - et0_7d AS DECIMAL(38,6)) AS balance_7d FROM r
+"""
+
+HIGH_ET0_DAYS_SQL = f"""
+SELECT city, day, total_et0_fao_evapotranspiration, total_et0_fao_evapotranspiration > 5 AS high_demand
+FROM ({DAILY_LATEST_VERSION_SQL})
+"""
+
+HOURLY_KPIS_SQL = f"""
+SELECT city, CAST(record_time AS DATE) AS day, MIN(temperature_2m) AS min_temp, MAX(temperature_2m) AS max_temp,
+    CAST(COALESCE(SUM(precipitation), 0) AS DECIMAL(28,6)) AS total_precipitation,
+    CAST(SUM(relative_humidity_2m) AS DOUBLE) / NULLIF(COUNT(relative_humidity_2m), 0) AS avg_humidity
+FROM ({HOURLY_LATEST_VERSION_SQL}) GROUP BY 1, 2
+"""
+
+GOLD_LISTING_SQL = f"""
+SELECT row_number() OVER (ORDER BY ingestion_time DESC, day DESC NULLS FIRST, city ASC) AS position,
+    city, ingestion_time, day, avg_temp, max_temp, total_precipitation, total_et0_fao_evapotranspiration
+FROM ({GOLD_DAILY_CURRENT_SQL})
+"""
+
+LAST_INGESTION_SQL = f"""
+SELECT MAX(ingestion_time) AS last_ingestion_time,
+    COALESCE(strftime(timezone('America/Sao_Paulo', MAX(ingestion_time)), '%d/%m/%Y %H:%M'), '—') AS last_ingestion
+FROM ({GOLD_DAILY_CURRENT_SQL})
+"""
+
+BRONZE_ROWS_PER_CITY_SQL = "SELECT city, COUNT(*) AS rows FROM bronze_forecasts GROUP BY city"
+
+INGESTIONS_PER_CITY_SQL = f"""
+SELECT city, COUNT(DISTINCT bronze_record_id) AS ingestions FROM ({INGESTION_RUNS_SQL}) GROUP BY city
+"""
+
+CITY_FRESHNESS_SQL = """
+SELECT city, MAX(ingestion_time) AS last_ingestion_time, MAX(created_at) AS last_created_at,
+    ((SELECT epoch_us(MAX(ingestion_time)) FROM bronze_forecasts) - epoch_us(MAX(ingestion_time))) / 3600000000.0
+        AS hours_behind
+FROM bronze_forecasts GROUP BY city
+"""
+
+RUNS_PER_DAY_SQL = """
+SELECT CAST(timezone('UTC', ingestion_time) AS DATE) AS run_date, COUNT(DISTINCT ingestion_time) AS runs,
+    COUNT(*) AS payloads, COUNT(DISTINCT city) AS cities,
+    COUNT(CASE WHEN created_at > ingestion_time THEN 1 END) AS late_rows
+FROM bronze_forecasts GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT a.id, a.city, a.ingestion_time, a.created_at,
+    (epoch_us(a.created_at) - epoch_us(a.ingestion_time)) / 3600000000.0 AS delay_hours,
+    EXISTS (SELECT 1 FROM bronze_forecasts b WHERE b.city = a.city AND b.ingestion_time > a.ingestion_time
+            AND b.created_at <= a.created_at) AS superseded
+FROM bronze_forecasts a WHERE a.created_at > a.ingestion_time
+"""
+
+REPEATED_PAYLOADS_SQL = """
+SELECT MIN(id) AS first_id, city, ingestion_time, COUNT(*) AS copies
+FROM bronze_forecasts GROUP BY city, ingestion_time, raw_json HAVING COUNT(*) > 1
+"""

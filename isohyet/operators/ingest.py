@@ -102,3 +102,24 @@ def backfilled_timestamps(legacy: DataFrame) -> DataFrame:
         converted("ingestion_time").alias("ingestion_time"),
         converted("created_at").alias("created_at"),
     )
+
+
+# Reference SQL (DuckDB dialect), used by the test suite.
+INGEST_QUARANTINE_SQL = """
+WITH r AS (
+    SELECT DISTINCT ON (run_id, city) run_id, city, status_code,
+        CASE WHEN status_code <> 200 THEN 'http_status'
+             WHEN body IS NULL OR json_type(try_cast(body AS JSON)) IS DISTINCT FROM 'OBJECT' THEN 'invalid_json'
+             ELSE 'ok' END AS reason
+    FROM api_responses
+)
+SELECT run_id, city, status_code, reason, reason = 'ok' AS valid,
+    bool_and(reason = 'ok') OVER (PARTITION BY run_id) AS run_accepted
+FROM r
+"""
+
+TIMESTAMP_BACKFILL_SQL = """
+SELECT id, city, raw_json, timezone('UTC', ingestion_time) AS ingestion_time,
+    timezone('UTC', created_at) AS created_at
+FROM bronze_legacy
+"""

@@ -164,3 +164,56 @@ def payload_series(bronze: DataFrame) -> DataFrame:
         "created_at",
         payload_list_text(F.col("raw_json")).alias("_lists"),
     ).select(*LINEAGE, *[lists.getField(n).alias(n) for n in LISTS])
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, used by the test suite to check
+# the DataFrame jobs independently: it unnests with an index series instead of posexplode.
+_MEASURE_SQL = ",\n    ".join(
+    f"CAST(json_extract_string(h -> '{m}', '$[' || i || ']') AS DECIMAL(18,6)) AS {m}" for m in MEASURES
+)
+
+SILVER_HOURLY_HISTORY_SQL = f"""
+SELECT id AS bronze_record_id, city, ingestion_time, created_at,
+    CAST(json_extract_string(h -> 'time', '$[' || i || ']') AS TIMESTAMP) AS record_time,
+    {_MEASURE_SQL}
+FROM (SELECT *, CAST(raw_json AS JSON) -> 'hourly' AS h FROM bronze_forecasts) p,
+     generate_series(0, CAST(COALESCE(json_array_length(h -> 'time'), 0) AS BIGINT) - 1) s(i)
+"""
+
+INGESTION_RUNS_SQL = f"""
+SELECT DISTINCT city, bronze_record_id, ingestion_time FROM ({SILVER_HOURLY_HISTORY_SQL})
+"""
+
+LATEST_RUN_PER_CITY_SQL = f"""
+SELECT city, bronze_record_id, ingestion_time FROM ({INGESTION_RUNS_SQL})
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY ingestion_time DESC, bronze_record_id DESC) = 1
+"""
+
+SILVER_HOURLY_CURRENT_SQL = f"""
+SELECT s.* FROM ({SILVER_HOURLY_HISTORY_SQL}) s
+WHERE (s.city, s.bronze_record_id) IN (SELECT (city, bronze_record_id) FROM ({LATEST_RUN_PER_CITY_SQL}))
+"""
+
+
+def gold_sql(silver_sql: str) -> str:
+    """Daily summary SQL over the rows of ``silver_sql``."""
+    def mean(c: str) -> str:
+        return f"CAST(SUM({c}) AS DOUBLE) / NULLIF(COUNT({c}), 0)"
+
+    return f"""
+SELECT city, bronze_record_id, ingestion_time, CAST(record_time AS DATE) AS day,
+    {mean('temperature_2m')} AS avg_temp,
+    MAX(temperature_2m) AS max_temp,
+    CAST(SUM(precipitation) AS DECIMAL(28,6)) AS total_precipitation,
+    {mean('dew_point_2m')} AS avg_dew_point_2m,
+    {mean('shortwave_radiation')} AS avg_shortwave_radiation,
+    {mean('wind_speed_10m')} AS avg_wind_speed_10m,
+    {mean('vapour_pressure_deficit')} AS avg_vapour_pressure_deficit,
+    CAST(SUM(et0_fao_evapotranspiration) AS DECIMAL(28,6)) AS total_et0_fao_evapotranspiration
+FROM ({silver_sql})
+GROUP BY city, bronze_record_id, ingestion_time, CAST(record_time AS DATE)
+"""
+
+
+GOLD_DAILY_HISTORY_SQL = gold_sql(SILVER_HOURLY_HISTORY_SQL)
+GOLD_DAILY_CURRENT_SQL = gold_sql(SILVER_HOURLY_CURRENT_SQL)

@@ -12,6 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isohyet.operators.layers import (
+    GOLD_DAILY_CURRENT_SQL,
+    GOLD_DAILY_HISTORY_SQL,
+    SILVER_HOURLY_CURRENT_SQL,
+    SILVER_HOURLY_HISTORY_SQL,
+)
 from isohyet.schemas import MEASURES, PAYLOAD_HOURLY
 
 SILVER_CHECKED = ["city", "bronze_record_id", "ingestion_time", "record_time"]
@@ -121,3 +127,36 @@ def bronze_violations(bronze: DataFrame) -> DataFrame:
         F.col("raw_json").isNotNull() & F.try_parse_json("raw_json").isNull()
     ).select("id", F.lit("invalid_json").alias("problem"))
     return nulls.unionByName(repeated).unionByName(invalid)
+
+
+# Reference SQL (DuckDB dialect), used by the test suite.
+DUPLICATE_HISTORY_HOURS_SQL = f"""
+SELECT bronze_record_id, record_time, COUNT(*) AS total_rows FROM ({SILVER_HOURLY_HISTORY_SQL})
+GROUP BY 1, 2 HAVING COUNT(*) > 1
+"""
+
+DUPLICATE_CURRENT_HOURS_SQL = f"""
+SELECT city, record_time, COUNT(*) AS total_rows FROM ({SILVER_HOURLY_CURRENT_SQL})
+GROUP BY 1, 2 HAVING COUNT(*) > 1
+"""
+
+_LAYER_SQL = {
+    "silver_hourly_history": SILVER_HOURLY_HISTORY_SQL,
+    "silver_hourly_current": SILVER_HOURLY_CURRENT_SQL,
+    "gold_daily_history": GOLD_DAILY_HISTORY_SQL,
+    "gold_daily_current": GOLD_DAILY_CURRENT_SQL,
+}
+
+QUALITY_TESTS_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT 'not_null__{layer}__{c}' AS test, COUNT(*) FILTER (WHERE {c} IS NULL) AS failures, "
+        f"COUNT(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM ({_LAYER_SQL[layer]})"
+        for layer, cols in NOT_NULL_COLUMNS.items()
+        for c in cols
+    ]
+    + [
+        f"SELECT '{test}' AS test, COUNT(*) AS failures, COUNT(*) = 0 AS passed FROM "
+        f"(SELECT 1 FROM ({_LAYER_SQL[layer]}) GROUP BY {', '.join(keys)} HAVING COUNT(*) > 1)"
+        for test, layer, keys in UNIQUE_KEYS
+    ]
+)

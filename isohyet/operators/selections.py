@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from isohyet.functions.text import fixed, fixed_or_missing, with_unit
 from isohyet.operators.labels import with_city_label
 from isohyet.operators.layers import latest_per_key, newest_first
+from isohyet.operators.versions import DAILY_LATEST_VERSION_SQL, HOURLY_LATEST_VERSION_SQL
 from isohyet.schemas import LATEST_DAILY_METRICS, LATEST_HOURLY_MEASURES
 
 SUMMARY_METRICS = [
@@ -214,3 +215,112 @@ def hourly_series(hourly_views: DataFrame) -> DataFrame:
     )
     return wide.unpivot(["request_id", "city", "city_label", "record_time"], metrics, "metric", "value")
 
+
+
+# Reference SQL (DuckDB dialect), used by the test suite.
+_DAILY_COLUMNS = ", ".join(f"d.{c}" for c in LATEST_DAILY_METRICS)
+_HOURLY_COLUMNS = ", ".join(f"h.{c}" for c in LATEST_HOURLY_MEASURES)
+
+REQUEST_DAILY_VIEWS_SQL = f"""
+SELECT s.request_id, d.city, d.day, {_DAILY_COLUMNS}, d.city_label
+FROM (SELECT DISTINCT request_id, unnest(cities) AS city, start_day, end_day FROM dashboard_requests) s
+JOIN ({DAILY_LATEST_VERSION_SQL}) d ON d.city = s.city AND d.day BETWEEN s.start_day AND s.end_day
+"""
+
+REQUEST_HOURLY_VIEWS_SQL = f"""
+SELECT r.request_id, h.record_time, h.city, {_HOURLY_COLUMNS}, h.city_label
+FROM dashboard_requests r
+JOIN ({HOURLY_LATEST_VERSION_SQL}) h ON h.city = r.hourly_city AND CAST(h.record_time AS DATE) = r.hourly_day
+"""
+
+CITY_PERIOD_SUMMARY_SQL = f"""
+SELECT request_id, city, city_label, AVG(avg_temp) AS avg_temp, CAST(MAX(max_temp) AS DOUBLE) AS max_temp,
+    CAST(COALESCE(SUM(total_precipitation), 0) AS DOUBLE) AS total_precipitation,
+    CAST(COALESCE(SUM(total_et0_fao_evapotranspiration), 0) AS DOUBLE) AS total_et0_fao_evapotranspiration,
+    AVG(avg_wind_speed_10m) AS avg_wind_speed_10m
+FROM ({REQUEST_DAILY_VIEWS_SQL}) GROUP BY 1, 2, 3
+"""
+
+OVERVIEW_KPIS_SQL = f"""
+WITH v AS ({REQUEST_DAILY_VIEWS_SQL}),
+l AS (SELECT request_id, MAX(day) AS last_day FROM v GROUP BY 1)
+SELECT v.request_id, l.last_day,
+    AVG(CASE WHEN v.day = l.last_day THEN v.avg_temp END) AS avg_temp_last_day,
+    CAST(COALESCE(SUM(v.total_precipitation), 0) AS DOUBLE) AS total_precipitation,
+    AVG(CASE WHEN v.day = l.last_day THEN CAST(v.total_et0_fao_evapotranspiration AS DOUBLE) END) AS avg_et0_last_day,
+    AVG(v.avg_wind_speed_10m) AS avg_wind_speed_10m,
+    CAST(len(list_distinct(r.cities)) AS INTEGER) AS cities_selected
+FROM v JOIN l ON l.request_id = v.request_id JOIN dashboard_requests r ON r.request_id = v.request_id
+GROUP BY v.request_id, l.last_day, r.cities
+"""
+
+LATEST_DAY_SLICE_SQL = f"""
+SELECT * EXCLUDE (last_day) FROM (
+    SELECT *, MAX(day) OVER (PARTITION BY request_id) AS last_day FROM ({REQUEST_DAILY_VIEWS_SQL})
+) WHERE day = last_day
+"""
+
+CITY_CARDS_SQL = f"""
+WITH o AS (
+    SELECT *, row_number() OVER w AS rn, lead(avg_temp) OVER w AS previous_temp,
+        SUM(total_precipitation) OVER (PARTITION BY request_id, city) AS rain
+    FROM ({REQUEST_DAILY_VIEWS_SQL})
+    WINDOW w AS (PARTITION BY request_id, city ORDER BY day DESC)
+),
+c AS (
+    SELECT request_id, city, day AS latest_day, avg_temp, avg_temp - previous_temp AS avg_temp_change,
+        CAST(max_temp AS DOUBLE) AS latest_max_temp, CAST(COALESCE(rain, 0) AS DOUBLE) AS total_precipitation,
+        CAST(total_et0_fao_evapotranspiration AS DOUBLE) AS latest_et0
+    FROM o WHERE rn = 1
+)
+SELECT s.request_id, s.city, c.latest_day, c.avg_temp, c.avg_temp_change, c.latest_max_temp,
+    c.total_precipitation, c.latest_et0
+FROM (SELECT DISTINCT request_id, unnest(cities) AS city FROM dashboard_requests) s
+LEFT JOIN c ON c.request_id = s.request_id AND c.city = s.city
+"""
+
+CITY_RANKING_SQL = f"""
+WITH r AS (
+    SELECT c.*, q.metric, CASE q.metric WHEN 'avg_temp' THEN c.avg_temp WHEN 'max_temp' THEN c.max_temp
+        WHEN 'total_precipitation' THEN c.total_precipitation
+        WHEN 'total_et0_fao_evapotranspiration' THEN c.total_et0_fao_evapotranspiration
+        WHEN 'avg_wind_speed_10m' THEN c.avg_wind_speed_10m END AS value
+    FROM ({CITY_PERIOD_SUMMARY_SQL}) c JOIN dashboard_requests q ON q.request_id = c.request_id
+)
+SELECT request_id,
+    CAST(row_number() OVER (PARTITION BY request_id ORDER BY value DESC NULLS LAST, city) AS INTEGER) AS position,
+    city, city_label, metric, value,
+    printf('%.1f', value) || CASE WHEN metric IN ('avg_temp', 'max_temp') THEN '°C'
+        WHEN metric = 'avg_wind_speed_10m' THEN ' km/h' ELSE ' mm' END AS value_label
+FROM r
+"""
+
+CITY_REPORT_SQL = f"""
+SELECT request_id, city_label,
+    COALESCE(printf('%.1f', avg_temp), '—') AS avg_temp, COALESCE(printf('%.1f', max_temp), '—') AS max_temp,
+    COALESCE(printf('%.1f', total_precipitation), '—') AS total_precipitation,
+    COALESCE(printf('%.1f', total_et0_fao_evapotranspiration), '—') AS total_et0_fao_evapotranspiration,
+    COALESCE(printf('%.1f', avg_wind_speed_10m), '—') AS avg_wind_speed_10m
+FROM ({CITY_PERIOD_SUMMARY_SQL})
+"""
+
+HOURLY_REPORT_SQL = f"""
+SELECT request_id, record_time,
+    printf('%.1f', CAST(temperature_2m AS DOUBLE)) AS temperature,
+    printf('%.0f', CAST(relative_humidity_2m AS DOUBLE)) AS humidity,
+    printf('%.2f', CAST(precipitation AS DOUBLE)) AS precipitation,
+    printf('%.2f', CAST(et0_fao_evapotranspiration AS DOUBLE)) AS et0
+FROM ({REQUEST_HOURLY_VIEWS_SQL})
+"""
+
+DAILY_SERIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT request_id, city, city_label, day, '{m}' AS metric, CAST({m} AS DOUBLE) AS value "
+    f"FROM ({REQUEST_DAILY_VIEWS_SQL})"
+    for m in ["avg_temp", "max_temp", "total_precipitation", "total_et0_fao_evapotranspiration"]
+)
+
+HOURLY_SERIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT request_id, city, city_label, record_time, '{m}' AS metric, CAST({m} AS DOUBLE) AS value "
+    f"FROM ({REQUEST_HOURLY_VIEWS_SQL})"
+    for m in ["temperature_2m", "relative_humidity_2m", "precipitation", "et0_fao_evapotranspiration"]
+)
