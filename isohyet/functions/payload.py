@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from isohyet.schemas import MEASURE_TYPE, PAYLOAD_HOURLY
+from isohyet.schemas import MEASURE_TYPE, PAYLOAD_HOURLY_TYPED
 
 
 def hourly_object(raw_json: Column) -> Column:
-    """The payload's ``hourly`` struct, or NULL when the key is absent or null.
+    """The payload's ``hourly`` struct with typed measure lists, or NULL when absent or null.
 
-    FAILFAST makes a ``time`` (or measure) value that is not a list fail the job rather
-    than quietly dropping the payload's hours.
+    FAILFAST makes a ``time`` (or measure) value that is not a list, or a measure element
+    that is neither a number nor a numeric string, fail the job rather than quietly
+    nulling the payload's hours.
     """
-    return F.from_json(raw_json, PAYLOAD_HOURLY, {"mode": "FAILFAST"}).getField("hourly")
+    return F.from_json(raw_json, PAYLOAD_HOURLY_TYPED, {"mode": "FAILFAST"}).getField("hourly")
 
 
 def strict_decimal(text: Column, what: str) -> Column:

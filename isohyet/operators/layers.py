@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.functions.payload import hourly_object, strict_decimal, strict_wall_clock
+from isohyet.functions.payload import hourly_object, strict_wall_clock
 from isohyet.functions.payload_text import LISTS, payload_list_text
 from isohyet.schemas import GOLD_COLUMNS, MEASURES, SILVER_COLUMNS
 
@@ -41,16 +41,18 @@ def silver_hourly_history(bronze: DataFrame) -> DataFrame:
     Null and repeated hours still give rows; an absent or empty list gives none. A
     measure is NULL when its list is absent, null, too short or the element is null;
     elements beyond the end of ``time`` are ignored. Rows are never deduplicated.
+    Numbers and numeric strings are read as ``decimal(18,6)`` by the JSON parser itself;
+    other text fails the job.
     """
-    exploded = with_hourly(bronze).select(
-        *LINEAGE,
-        "hourly",
-        F.posexplode(F.col("hourly.time")).alias("pos", "time_text"),
+    # posexplode_outer + a filter on the position gives the same rows as posexplode,
+    # but stops the optimizer from inferring a size() filter below the generator, which
+    # would parse every payload a second time.
+    exploded = (
+        with_hourly(bronze)
+        .select(*LINEAGE, "hourly", F.posexplode_outer(F.col("hourly.time")).alias("pos", "time_text"))
+        .where(F.col("pos").isNotNull())
     )
-    measures = [
-        strict_decimal(F.get(F.col("hourly").getField(m), F.col("pos")), m).alias(m)
-        for m in MEASURES
-    ]
+    measures = [F.get(F.col("hourly").getField(m), F.col("pos")).alias(m) for m in MEASURES]
     return exploded.select(
         *LINEAGE, strict_wall_clock(F.col("time_text")).alias("record_time"), *measures
     ).select(*SILVER_COLUMNS)

@@ -114,6 +114,21 @@ PAYLOAD_HOURLY = T.StructType(
     ]
 )
 
+# Typed parse target for the hourly layer: hours as text (cast afterwards), measures read
+# straight into decimal(18,6). The JSON reader converts numbers and numeric strings alike
+# and, in FAILFAST mode, fails the job on any other text.
+PAYLOAD_HOURLY_TYPED = T.StructType(
+    [
+        T.StructField(
+            "hourly",
+            T.StructType(
+                [T.StructField("time", T.ArrayType(T.StringType()))]
+                + [T.StructField(m, T.ArrayType(MEASURE_TYPE)) for m in MEASURES]
+            ),
+        )
+    ]
+)
+
 SILVER_COLUMNS = [
     "bronze_record_id",
     "city",
