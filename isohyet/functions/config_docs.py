@@ -12,8 +12,10 @@ from __future__ import annotations
 import json
 import math
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +34,10 @@ DECODED_DOC = T.StructType(
     ]
 )
 
+# Ship this module's code with the tasks that run it, so executors need no installed
+# copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NUMERIC_TEXT = re.compile(r"\s*[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?\s*")
 
 

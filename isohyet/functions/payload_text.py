@@ -10,13 +10,19 @@ row; the typed hourly layer does not use it.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isohyet.schemas import MEASURES
 
+# Ship this module's code with the tasks that run it, so executors need no installed
+# copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LISTS = ["time"] + MEASURES
 
 PAYLOAD_LISTS = T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in LISTS])

@@ -13,17 +13,23 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.schemas import DISPLAY_ZONE, MEASURES
 
+# Ship this module's code with the tasks that run it, so executors need no installed
+# copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The eight hourly variables every request must include.
 REQUIRED_VARIABLES = MEASURES
 
