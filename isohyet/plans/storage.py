@@ -17,7 +17,7 @@ import json
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,26 +88,53 @@ def declared_schema(schema: T.StructType, not_null: list[str]) -> T.StructType:
     )
 
 
+def _placeholder(dtype: T.DataType):
+    """A typed constant used only to mark a column non-nullable in the written files."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.TimestampType):
+        return F.timestamp_micros(F.lit(0))
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.lit(0).cast("timestamp").cast("timestamp_ntz")
+    if isinstance(dtype, T.DateType):
+        return F.lit(0).cast("timestamp").cast("date")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.NumericType,)):
+        return F.lit(0).cast(dtype)
+    raise TypeError(f"non-null column of type {dtype.simpleString()} is not supported")
+
+
 def replace_table(
     spark: SparkSession, df: DataFrame, table: str, not_null: list[str] | None = None
 ) -> tuple[str, int]:
     """Write ``df`` as the next version of ``table``; return (version path, rows).
 
-    The copy is staged and checked first: its row count is taken from the staged files,
-    and a NULL in a declared non-null column fails the write. Only a complete, checked
-    copy is renamed into place; on any failure the staging folder is removed and the
-    previous version stays current.
+    The copy is staged first. While it is written, an ``Observation`` counts its rows and
+    the NULLs of each declared non-null column; those columns are written as
+    non-nullable, so the files carry the constraint. A NULL fails the copy. Only a
+    complete, checked copy is renamed into place; on any failure the staging folder is
+    removed and the previous version stays current.
     """
     fs = FileSystem(spark, table)
     not_null = list(not_null or [])
     staging = f"{table}/_staging-{uuid.uuid4().hex}"
-    try:
-        df.write.mode("errorifexists").parquet(staging)
-        staged = spark.read.parquet(staging)
-        checks = [F.count(F.lit(1)).alias("rows")] + [
-            F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(not_null)
+    checks = Observation(f"copy-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(
+        checks,
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(not_null)],
+    )
+    types = {f.name: f.dataType for f in df.schema.fields}
+    written = observed.select(
+        *[
+            F.coalesce(F.col(c), _placeholder(types[c])).alias(c) if c in not_null else F.col(c)
+            for c in df.columns
         ]
-        stats = staged.agg(*checks).first()
+    )
+    try:
+        written.write.mode("errorifexists").parquet(staging)
+        stats = checks.get
         bad = [c for i, c in enumerate(not_null) if stats[f"null_{i}"]]
         if bad:
             raise ValueError(f"{table}: NULL values in non-null columns {bad}")
@@ -123,7 +150,11 @@ def replace_table(
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The table's newest complete version, read with its recorded schema."""
+    """The table's newest complete version, read with its recorded schema.
+
+    Spark reports every column of a file source as nullable; the declared non-null
+    columns are available from :func:`recorded_schema`.
+    """
     version = current_version(spark, table)
     if version is None:
         raise FileNotFoundError(f"no complete version of {table}")

@@ -17,15 +17,15 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not _is_folder(spark, path):
+    if _is_file(spark, path):
         # A single file: stream it through a one-file glob, since a literal file path
         # would be taken as the base folder of partition discovery.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
+def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
