@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.operators import analytics, ingest, labels, layers, locations, quality, selections, versions
+from isohyet.plans.build import build_layers, stored_layers
+from isohyet.plans.storage import work_root
 from isohyet.sources.tables import read_bronze, read_labels, read_requests, read_table
 
 
@@ -165,7 +167,14 @@ def layer_frames(bronze: DataFrame) -> dict[str, DataFrame]:
 
 
 def quality_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_tests(layer_frames(read_bronze(spark, tables_dir)))
+    """The eighteen assertions over freshly built and stored layers.
+
+    The layers are built once into a work folder (payloads parsed once), and the checks
+    scan the stored copies, as the gated daily run does.
+    """
+    root = work_root(spark, "quality-layers")
+    build_layers(spark, read_bronze(spark, tables_dir), root)
+    return quality.quality_tests(stored_layers(spark, root))
 
 
 # --- dashboard selections ---------------------------------------------------------------
