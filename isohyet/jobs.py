@@ -156,6 +156,11 @@ def payload_shape_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.payload_shape_audit(read_bronze(spark, tables_dir))
 
 
+def bronze_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows breaking the table's constraints: a NULL column, a repeated id, a body that is not JSON."""
+    return quality.bronze_violations(read_bronze(spark, tables_dir))
+
+
 def layer_frames(bronze: DataFrame) -> dict[str, DataFrame]:
     """The four derived layers of ``bronze``, by name."""
     return {
@@ -237,6 +242,11 @@ def location_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.location_table(read_table(spark, tables_dir, "location_configs"))
 
 
+def location_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Configuration documents rejected whole, with the reason."""
+    return locations.rejected_documents(read_table(spark, tables_dir, "location_configs"))
+
+
 def active_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.active_locations(read_table(spark, tables_dir, "location_configs"))
 
