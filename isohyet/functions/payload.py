@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from isohyet.schemas import MEASURE_TYPE, PAYLOAD_HOURLY_TYPED
+from isohyet.schemas import PAYLOAD_HOURLY_TYPED, PAYLOAD_HOURS
 
 
 def hourly_object(raw_json: Column) -> Column:
@@ -24,15 +24,6 @@ def hourly_object(raw_json: Column) -> Column:
     return F.from_json(raw_json, PAYLOAD_HOURLY_TYPED, {"mode": "FAILFAST"}).getField("hourly")
 
 
-def strict_decimal(text: Column, what: str) -> Column:
-    """Cast payload text to ``decimal(18,6)``; non-numeric text fails the job."""
-    value = text.try_cast(MEASURE_TYPE)
-    return F.when(
-        text.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"non-numeric {what} value in payload: "), text)),
-    ).otherwise(value)
-
-
 def strict_wall_clock(text: Column) -> Column:
     """Cast a payload hour such as ``2026-03-01T22:00`` to ``timestamp_ntz``.
 
@@ -43,3 +34,8 @@ def strict_wall_clock(text: Column) -> Column:
         text.isNotNull() & value.isNull(),
         F.raise_error(F.concat(F.lit("unreadable hour in payload: "), text)),
     ).otherwise(value)
+
+
+def hour_list(raw_json: Column) -> Column:
+    """Only the payload's ``hourly.time`` list (a cheaper parse when measures are not needed)."""
+    return F.from_json(raw_json, PAYLOAD_HOURS, {"mode": "FAILFAST"}).getField("hourly").getField("time")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.functions.payload import hourly_object, strict_wall_clock
+from isohyet.functions.payload import hour_list, hourly_object, strict_wall_clock
 from isohyet.functions.payload_text import LISTS, payload_list_text
 from isohyet.schemas import GOLD_COLUMNS, MEASURES, SILVER_COLUMNS
 
@@ -62,12 +62,10 @@ def ingestion_runs(bronze: DataFrame) -> DataFrame:
     """Fetch runs that produced at least one hourly row: payloads with a non-empty hour list.
 
     Equivalent to the distinct runs of :func:`silver_hourly_history`, computed without
-    unnesting (only ``hourly.time`` is parsed, thanks to JSON schema pruning).
+    unnesting and parsing only the hour list.
     """
-    return (
-        with_hourly(bronze)
-        .where(F.size(F.col("hourly.time")) > 0)
-        .select("city", "bronze_record_id", "ingestion_time")
+    return bronze.where(F.size(hour_list(F.col("raw_json"))) > 0).select(
+        "city", F.col("id").alias("bronze_record_id"), "ingestion_time"
     )
 
 

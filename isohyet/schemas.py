@@ -129,6 +129,11 @@ PAYLOAD_HOURLY_TYPED = T.StructType(
     ]
 )
 
+# Parse target when only the hour list matters (which runs produced hourly rows).
+PAYLOAD_HOURS = T.StructType(
+    [T.StructField("hourly", T.StructType([T.StructField("time", T.ArrayType(T.StringType()))]))]
+)
+
 SILVER_COLUMNS = [
     "bronze_record_id",
     "city",
