@@ -1,9 +1,9 @@
 """Column expressions that read forecast payloads.
 
 A payload's ``hourly`` object holds parallel lists: ``time`` and one list per measure.
-Lists are parsed as ``array<string>`` so that numbers and numeric strings are cast by
-the same rule afterwards; a typed parse would silently null a whole list on one bad
-element.
+Measures are parsed straight into ``decimal(18,6)``: the JSON reader converts numbers and
+numeric strings alike, and FAILFAST turns any other element into a job failure instead
+of a silently nulled list. Hours are parsed as text and cast afterwards.
 """
 
 from __future__ import annotations
