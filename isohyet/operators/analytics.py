@@ -260,7 +260,7 @@ def repeated_payloads(bronze: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), used by the test suite.
+# Equivalent SQL (DuckDB dialect), used by the test suite.
 DAY_COMPLETENESS_SQL = f"""
 SELECT bronze_record_id, city, CAST(record_time AS DATE) AS day, COUNT(*) AS hours,
     COUNT(DISTINCT record_time) AS distinct_hours, COUNT(temperature_2m) AS temperatures,

@@ -104,7 +104,7 @@ def backfilled_timestamps(legacy: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect), used by the test suite.
+# Equivalent SQL (DuckDB dialect), used by the test suite.
 INGEST_QUARANTINE_SQL = """
 WITH r AS (
     SELECT DISTINCT ON (run_id, city) run_id, city, status_code,

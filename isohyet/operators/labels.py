@@ -26,7 +26,7 @@ def city_label_lookup(bronze: DataFrame, labels: DataFrame) -> DataFrame:
     return with_city_label(bronze.select("city").distinct(), labels).select("city", "city_label")
 
 
-# Reference SQL (DuckDB dialect), used by the test suite.
+# Equivalent SQL (DuckDB dialect), used by the test suite.
 CITY_LABEL_LOOKUP_SQL = """
 SELECT b.city, COALESCE(l.city_label, b.city) AS city_label
 FROM (SELECT DISTINCT city FROM bronze_forecasts) b LEFT JOIN city_labels l ON l.city = b.city

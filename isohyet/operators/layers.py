@@ -166,7 +166,7 @@ def payload_series(bronze: DataFrame) -> DataFrame:
     ).select(*LINEAGE, *[lists.getField(n).alias(n) for n in LISTS])
 
 
-# Reference SQL (DuckDB dialect) over the stored tables, used by the test suite to check
+# Equivalent SQL (DuckDB dialect) over the stored tables, used by the test suite to check
 # the DataFrame jobs independently: it unnests with an index series instead of posexplode.
 _MEASURE_SQL = ",\n    ".join(
     f"CAST(json_extract_string(h -> '{m}', '$[' || i || ']') AS DECIMAL(18,6)) AS {m}" for m in MEASURES

@@ -129,7 +129,7 @@ def bronze_violations(bronze: DataFrame) -> DataFrame:
     return nulls.unionByName(repeated).unionByName(invalid)
 
 
-# Reference SQL (DuckDB dialect), used by the test suite.
+# Equivalent SQL (DuckDB dialect), used by the test suite.
 DUPLICATE_HISTORY_HOURS_SQL = f"""
 SELECT bronze_record_id, record_time, COUNT(*) AS total_rows FROM ({SILVER_HOURLY_HISTORY_SQL})
 GROUP BY 1, 2 HAVING COUNT(*) > 1

@@ -217,7 +217,7 @@ def hourly_series(hourly_views: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect), used by the test suite.
+# Equivalent SQL (DuckDB dialect), used by the test suite.
 _DAILY_COLUMNS = ", ".join(f"d.{c}" for c in LATEST_DAILY_METRICS)
 _HOURLY_COLUMNS = ", ".join(f"h.{c}" for c in LATEST_HOURLY_MEASURES)
 

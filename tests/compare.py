@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL as multisets of rows."""
+"""Helpers to compare Spark results with DuckDB equivalent SQL as multisets of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without exact reference SQL, checked against brute-force Python or batch twins."""
+"""Queries without exact equivalent SQL, checked against brute-force Python or batch twins."""
 
 import json
 import math
