@@ -10,6 +10,8 @@ into a many-to-many join.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,25 @@ SUMMARY_METRICS = [
 ]
 
 
+def default_period(today: dt.date, days: int = 7) -> tuple[dt.date, dt.date]:
+    """The default selection window: the ``days`` calendar days ending ``today``."""
+    return today - dt.timedelta(days=days - 1), today
+
+
+def period_filter(daily: DataFrame, start: dt.date, end: dt.date, cities: list[str]) -> DataFrame:
+    """Rows of a daily frame with ``day`` in [start, end] and ``city`` in ``cities``.
+
+    Both predicates are plain column filters, so they reach the Parquet scan of a stored
+    layer and pass below the version window (they only touch its partition keys).
+    """
+    return daily.where(F.col("day").between(F.lit(start), F.lit(end)) & F.col("city").isin(list(cities)))
+
+
+def day_filter(hourly: DataFrame, day: dt.date, cities: list[str]) -> DataFrame:
+    """Rows of an hourly frame on local calendar ``day`` for ``cities``."""
+    return hourly.where((F.to_date("record_time") == F.lit(day)) & F.col("city").isin(list(cities)))
+
+
 def selected_cities(requests: DataFrame) -> DataFrame:
     """(request_id, city) for each distinct entry of a request's city list."""
     return requests.select(

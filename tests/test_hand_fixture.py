@@ -225,3 +225,16 @@ def test_one_parse_per_payload_in_plan(bronze):
     window_plan = versions.daily_latest_rows(layers.gold_daily_history(bronze))._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in window_plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_single_selection_filters(spark, bronze):
+    import datetime as dt
+
+    start, end = selections.default_period(dt.date(2026, 3, 4))
+    assert (start, end) == (dt.date(2026, 2, 26), dt.date(2026, 3, 4))
+    dlv = versions.daily_latest_version(layers.gold_daily_history(bronze), hand_labels(spark))
+    picked = selections.period_filter(dlv, dt.date(2026, 3, 2), dt.date(2026, 3, 4), ["a", "zz"]).collect()
+    assert sorted(r.day for r in picked) == [dt.date(2026, 3, 2), dt.date(2026, 3, 4)]
+    hlv = versions.hourly_latest_version(layers.silver_hourly_history(bronze), hand_labels(spark))
+    hours = selections.day_filter(hlv, dt.date(2026, 3, 2), ["a"]).collect()
+    assert len(hours) == 2
