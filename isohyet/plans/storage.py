@@ -149,6 +149,77 @@ def replace_table(
         raise
 
 
+def replace_partitions(
+    spark: SparkSession, df: DataFrame, table: str, partition: str, not_null: list[str] | None = None
+) -> int:
+    """Write ``df`` as new versions of the ``partition`` values it holds; return rows written.
+
+    ``df`` must hold every row of each partition value it contains (it replaces them).
+    One job writes all touched partitions to a staging folder; each partition folder is
+    then renamed to the next version of ``<table>/<partition>=<value>``. Each partition
+    swap is atomic; untouched partitions are not rewritten. Partition values are
+    written as folder names only, so the stored rows do not carry the partition column.
+    """
+    fs = FileSystem(spark, table)
+    not_null = list(not_null or [])
+    staging = f"{table}/_staging-{uuid.uuid4().hex}"
+    checks = Observation(f"partitions-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(
+        checks,
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(not_null)],
+    )
+    types = {f.name: f.dataType for f in df.schema.fields}
+    written = observed.select(
+        *[
+            F.coalesce(F.col(c), _placeholder(types[c])).alias(c) if c in not_null else F.col(c)
+            for c in df.columns
+        ]
+    )
+    stored_schema = declared_schema(
+        T.StructType([f for f in df.schema.fields if f.name != partition]), not_null
+    )
+    try:
+        written.write.mode("errorifexists").partitionBy(partition).parquet(staging)
+        stats = checks.get
+        bad = [c for i, c in enumerate(not_null) if stats[f"null_{i}"]]
+        if bad:
+            raise ValueError(f"{table}: NULL values in non-null columns {bad}")
+        for name in fs.children(staging):
+            if not name.startswith(f"{partition}="):
+                continue
+            target = f"{table}/{name}"
+            seqs = _sequence(fs.children(target), VERSION_PREFIX)
+            final = f"{target}/{VERSION_PREFIX}{(seqs[-1] + 1 if seqs else 1):08d}"
+            fs.write_text(final + SCHEMA_SUFFIX, stored_schema.json())
+            fs.rename(f"{staging}/{name}", final)
+        return int(stats["rows"])
+    finally:
+        if fs.exists(staging):
+            fs.delete_tree(staging)
+
+
+def partition_values(spark: SparkSession, table: str, partition: str) -> list[str]:
+    """Partition values of a partitioned versioned table that have a complete version."""
+    prefix = f"{partition}="
+    names = FileSystem(spark, table).children(table)
+    return [n[len(prefix):] for n in names if n.startswith(prefix) and current_version(spark, f"{table}/{n}")]
+
+
+def read_partitions(
+    spark: SparkSession, table: str, partition: str, values: list[str] | None = None
+) -> DataFrame | None:
+    """Current versions of the given (default: all) partitions, as one frame; None if none exist."""
+    chosen = partition_values(spark, table, partition)
+    if values is not None:
+        wanted = set(values)
+        chosen = [v for v in chosen if v in wanted]
+    versions = [current_version(spark, f"{table}/{partition}={v}") for v in chosen]
+    if not versions:
+        return None
+    return spark.read.schema(_schema_at(spark, versions[0])).parquet(*versions)
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     """The table's newest complete version, read with its recorded schema.
 

@@ -1,8 +1,10 @@
 """Upserting arriving payloads into keyed tables: newest daily summaries and the current hourly layer.
 
-Both tables are versioned folders (:mod:`isohyet.plans.storage`); each micro-batch writes
-a new version copy-on-write. Rows whose key the batch does not touch are copied as they
-are (a scan and a write, no shuffle); only the touched keys are re-ranked. Both merges
+Both tables are versioned folders (:mod:`isohyet.plans.storage`) written copy-on-write.
+The daily table is split into one versioned folder per month, and a batch rewrites only
+the months it touches, so its cost follows the batch, not the history. The current
+hourly table holds one run per city, so it is bounded by the number of cities; rows of
+cities the batch does not touch are copied without a shuffle. Both merges
 are idempotent and order-independent (a row only ever loses to a strictly newer
 version), so a batch replayed after a restart, or payloads arriving late and out of
 order, leave the same table.
@@ -15,34 +17,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isohyet.operators import layers
-from isohyet.plans.storage import current_version, read_current, replace_table
+from isohyet.plans.storage import (
+    current_version,
+    read_current,
+    read_partitions,
+    replace_partitions,
+    replace_table,
+)
 from isohyet.schemas import LATEST_DAILY_METRICS, SILVER_COLUMNS
 
 DAILY_MERGE_COLUMNS = ["city", "day", "bronze_record_id", "ingestion_time"] + LATEST_DAILY_METRICS
 
 
 def merge_latest_daily(spark: SparkSession, table: str, batch: DataFrame) -> None:
-    """Upsert a batch of payloads into the (city, day) table of newest daily summaries."""
+    """Upsert a batch of payloads into the (city, day) table of newest daily summaries.
+
+    The table is stored as one versioned folder per calendar month of ``day``. Only the
+    months the batch touches are read, re-ranked and replaced; the list of touched
+    months is bounded by the calendar span of one batch.
+    """
     incoming = (
         layers.gold_daily_history(batch)
         .where(F.col("day").isNotNull())
         .select(*DAILY_MERGE_COLUMNS)
     ).persist()
-    if incoming.isEmpty():
-        incoming.unpersist()
-        return
-    if current_version(spark, table) is None:
-        merged = layers.latest_per_key(incoming, ["city", "day"], layers.newest_first())
-    else:
-        stored = read_current(spark, table)
-        keys = incoming.select("city", "day").distinct()
-        untouched = stored.join(keys, ["city", "day"], "left_anti")
-        touched = stored.join(keys, ["city", "day"], "left_semi").unionByName(incoming)
-        merged = untouched.unionByName(
-            layers.latest_per_key(touched, ["city", "day"], layers.newest_first())
+    try:
+        months = [
+            r["month"].isoformat()
+            for r in incoming.select(F.trunc("day", "month").alias("month")).distinct().collect()
+        ]
+        if not months:
+            return
+        stored = read_partitions(spark, table, "month", months)
+        candidates = incoming if stored is None else stored.select(*DAILY_MERGE_COLUMNS).unionByName(incoming)
+        merged = layers.latest_per_key(candidates, ["city", "day"], layers.newest_first()).withColumn(
+            "month", F.trunc("day", "month")
         )
-    replace_table(spark, merged, table, ["city", "day", "bronze_record_id", "ingestion_time"])
-    incoming.unpersist()
+        replace_partitions(spark, merged, table, "month", ["city", "day", "bronze_record_id", "ingestion_time"])
+    finally:
+        incoming.unpersist()
+
+
+def read_latest_daily(spark: SparkSession, table: str) -> DataFrame | None:
+    """The stored newest daily summaries (all months)."""
+    stored = read_partitions(spark, table, "month")
+    return None if stored is None else stored.select(*DAILY_MERGE_COLUMNS)
 
 
 def start_latest_daily_merge(bronze_stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:

@@ -38,7 +38,17 @@ def latest_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_root(spark, "daily-merge")
     bronze = stream_table(spark, table_path(tables_dir, "bronze_forecasts"), BRONZE, files_per_batch=1)
     merges.start_latest_daily_merge(bronze, f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    return read_current(spark, f"{root}/table").select(*merges.DAILY_MERGE_COLUMNS)
+    stored = merges.read_latest_daily(spark, f"{root}/table")
+    if stored is None:
+        return spark.createDataFrame([], daily_merge_schema(spark, tables_dir))
+    return stored
+
+
+def daily_merge_schema(spark: SparkSession, tables_dir: str):
+    from isohyet.operators.layers import gold_daily_history
+
+    gold = gold_daily_history(read_bronze(spark, tables_dir).limit(0))
+    return gold.select(*merges.DAILY_MERGE_COLUMNS).schema
 
 
 def current_hourly_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

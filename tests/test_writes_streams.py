@@ -103,5 +103,5 @@ def test_streams_survive_restarts(spark, scratch):
     assert rows_of(stream_layers.read_silver_history(spark, f"{scratch}/silver").collect()) == expected_silver
     assert rows_of(stream_layers.read_gold_history(spark, f"{scratch}/gold").select(*GOLD_COLUMNS).collect()) == expected_gold
     assert rows_of(read_current(spark, f"{scratch}/current").select(*SILVER_COLUMNS).collect()) == expected_current
-    daily = {(r.city, str(r.day)): r.bronze_record_id for r in read_current(spark, f"{scratch}/daily").collect()}
+    daily = {(r.city, str(r.day)): r.bronze_record_id for r in merges.read_latest_daily(spark, f"{scratch}/daily").collect()}
     assert daily == {("a", "2026-03-01"): 1, ("a", "2026-03-02"): 4, ("a", "2026-03-04"): 4, ("b", "2026-03-01"): 2}
