@@ -58,7 +58,11 @@ def start_ingest_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         append_load(spark, batch, landing)
-        admit_complete_runs(spark, read_loads(spark, landing, API_RESPONSES), expected, store, quarantine)
+        # Only runs that received a response in this batch can have become complete; a
+        # replayed batch touches the same runs again.
+        touched = batch.select("run_id").distinct()
+        landed = read_loads(spark, landing, API_RESPONSES).join(touched, "run_id", "left_semi")
+        admit_complete_runs(spark, landed, expected.join(touched, "run_id", "left_semi"), store, quarantine)
 
     return (
         responses_stream.writeStream.foreachBatch(apply)
