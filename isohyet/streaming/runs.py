@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isohyet.operators.layers import gold_daily_history
 from isohyet.plans.ingest import BronzeStore
 from isohyet.plans.storage import read_current, read_loads, work_root
 from isohyet.schemas import API_RESPONSES, BRONZE, GOLD_COLUMNS, SILVER, SILVER_COLUMNS
@@ -28,8 +29,6 @@ def gold_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers.start_gold_history_stream(bronze, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     stored = layers.read_gold_history(spark, f"{root}/table")
     if stored is None:
-        from isohyet.operators.layers import gold_daily_history
-
         return gold_daily_history(read_bronze(spark, tables_dir).limit(0))
     return stored.select(*GOLD_COLUMNS)
 
@@ -45,8 +44,7 @@ def latest_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_merge_schema(spark: SparkSession, tables_dir: str):
-    from isohyet.operators.layers import gold_daily_history
-
+    """Schema of the stored newest-daily table (derived, so it never drifts from gold)."""
     gold = gold_daily_history(read_bronze(spark, tables_dir).limit(0))
     return gold.select(*merges.DAILY_MERGE_COLUMNS).schema
 
