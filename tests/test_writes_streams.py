@@ -71,6 +71,17 @@ def test_publish_snapshot_and_jdbc(spark, scratch):
     second = {r.relation: r.row_count for r in publish_jdbc(spark, relations, target).collect()}
     assert first == second == published
     assert target.read("gold_daily_history").count() == 6
+    with pytest.raises(Exception):
+        target.execute(["INSERT INTO bronze_forecasts (\"id\", \"city\", \"raw_json\", \"ingestion_time\", \"created_at\") "
+                        "SELECT \"id\", \"city\", \"raw_json\", \"ingestion_time\", \"created_at\" FROM bronze_forecasts"])
+
+
+def test_layer_views_follow_bronze(spark):
+    from isohyet.plans.build import register_layer_views
+
+    register_layer_views(spark, hand_bronze(spark))
+    assert spark.sql("SELECT count(*) AS n FROM gold_daily_current").first().n == 3
+    assert spark.sql("SELECT count(*) AS n FROM silver_hourly_history WHERE city = 'a'").first().n == 7
 
 
 def split_bronze(spark, folder, rows):
