@@ -162,6 +162,7 @@ def test_null_hour_groups_as_null_day(spark):
     }
 
 
+# Deliberately broken hour lists, made up for the test.
 @pytest.mark.parametrize(
     "hourly",
     [
@@ -177,6 +178,7 @@ def test_bad_payload_fails_the_job(spark, hourly):
 
 
 def test_payload_series_keeps_text_as_written(spark):
+    # A made-up payload whose numbers carry trailing zeros and a numeric string.
     bronze = spark.createDataFrame(
         [(1, "a", '{"hourly": {"time": ["2026-03-02T00:00"], "vapour_pressure_deficit": [0.40, null, "1.50"]}}', None, None)],
         "id bigint, city string, raw_json string, ingestion_time timestamp, created_at timestamp",

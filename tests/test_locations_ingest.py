@@ -14,6 +14,7 @@ from isohyet.sources.fetch import fetch_payloads, hourly_variables
 UTC = dt.timezone.utc
 
 
+# The configuration documents below, valid and deliberately broken, are made up for the test.
 @pytest.mark.parametrize(
     "text, reason",
     [
@@ -36,6 +37,7 @@ def test_document_decoding_rules():
 
 
 def configs(spark):
+    # Made-up configuration history of two deployments; document 3 is deliberately empty.
     rows = [
         (1, "d", dt.datetime(2026, 1, 1, tzinfo=UTC), '{"a": {"lat": 1, "lon": 1}, "b": {"lat": 2, "lon": 2}}'),
         (2, "d", dt.datetime(2026, 1, 2, tzinfo=UTC), '{"a": {"lat": 1, "lon": 1.5}, "c": {"lat": 3, "lon": 3}}'),
@@ -66,6 +68,7 @@ def test_hourly_variables_order():
 
 
 def responses(spark):
+    # Made-up landed responses: a failed run, a clean run delivered twice, a cut-off body.
     at1 = dt.datetime(2026, 4, 1, 3, 0, tzinfo=UTC)
     at2 = dt.datetime(2026, 4, 1, 3, 5, tzinfo=UTC)
     body = '{"hourly": {"time": []}}'
