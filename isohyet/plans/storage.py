@@ -44,6 +44,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -62,6 +63,13 @@ class FileSystem:
     def delete_tree(self, path: str) -> None:
         self._fs.delete(self._Path(path), True)
 
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         out = self._fs.create(self._Path(path), True)
         try:
@@ -233,7 +241,7 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _schema_at(spark: SparkSession, version: str) -> T.StructType:
-    text = spark.read.text(version + SCHEMA_SUFFIX, wholetext=True).first()["value"]
+    text = FileSystem(spark, version).read_text(version + SCHEMA_SUFFIX)
     return T.StructType.fromJson(json.loads(text))
 
 
