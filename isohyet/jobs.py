@@ -161,16 +161,6 @@ def bronze_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.bronze_violations(read_bronze(spark, tables_dir))
 
 
-def layer_frames(bronze: DataFrame) -> dict[str, DataFrame]:
-    """The four derived layers of ``bronze``, by name."""
-    return {
-        "silver_hourly_history": layers.silver_hourly_history(bronze),
-        "silver_hourly_current": layers.silver_hourly_current(bronze),
-        "gold_daily_history": layers.gold_daily_history(bronze),
-        "gold_daily_current": layers.gold_daily_current(bronze),
-    }
-
-
 def quality_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eighteen assertions over freshly built and stored layers.
 

@@ -12,7 +12,6 @@ with any failed response.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import sys
 import urllib.error
 import urllib.parse
@@ -127,13 +126,3 @@ def fetch_payloads(
         "body",
         "received_at",
     )
-
-
-def is_success(status: int, body: str | None) -> bool:
-    """A response the ingest can accept: HTTP 200 and a JSON object body."""
-    if status != 200 or not body:
-        return False
-    try:
-        return isinstance(json.loads(body), dict)
-    except ValueError:
-        return False
