@@ -213,20 +213,34 @@ def late_arrivals(bronze: DataFrame) -> DataFrame:
     """Payloads committed after their run, and whether a newer run of the city was already in place.
 
     A late row is superseded when some row of the same city has a later run time and
-    was committed no later than it. Runs are first reduced to one row each (earliest
-    commit per city and run time), then a suffix minimum over each city's runs gives
-    the earliest commit among strictly newer runs; only that small run table is
-    windowed per city.
+    was committed no later than it, i.e. when the earliest commit among the city's
+    strictly newer runs is no later than its own commit. That suffix minimum is built in
+    two levels so no task holds all runs of a city (a city fetched all day long has about
+    as many runs as payloads): a window within each (city, UTC day) of runs, and a window
+    over per-day minima per city, whose size is bounded by the calendar.
     """
     rows = bronze.select("id", "city", "ingestion_time", "created_at")
-    runs = rows.groupBy("city", "ingestion_time").agg(F.min("created_at").alias("_first_commit"))
-    newer = (
-        Window.partitionBy("city")
+    runs = (
+        rows.groupBy("city", "ingestion_time")
+        .agg(F.min("created_at").alias("_first_commit"))
+        .withColumn("_day", F.to_date(utc_wall_clock(F.col("ingestion_time"))))
+    )
+    later_same_day = (
+        Window.partitionBy("city", "_day")
         .orderBy(F.unix_micros("ingestion_time"))
         .rangeBetween(1, Window.unboundedFollowing)
     )
-    newer_commit = runs.select(
-        "city", "ingestion_time", F.min("_first_commit").over(newer).alias("_newer_commit")
+    within_day = runs.select(
+        "city", "ingestion_time", "_day", F.min("_first_commit").over(later_same_day).alias("_later_same_day")
+    )
+    later_days = Window.partitionBy("city").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    days = (
+        runs.groupBy("city", "_day")
+        .agg(F.min("_first_commit").alias("_day_first_commit"))
+        .select("city", "_day", F.min("_day_first_commit").over(later_days).alias("_later_days"))
+    )
+    newer_commit = within_day.join(days, ["city", "_day"]).select(
+        "city", "ingestion_time", F.least("_later_same_day", "_later_days").alias("_newer_commit")
     )
     late = rows.where(F.col("created_at") > F.col("ingestion_time"))
     return late.join(newer_commit, ["city", "ingestion_time"], "left").select(

@@ -95,3 +95,31 @@ def test_layer_properties(spark, payloads):
         else:
             assert abs(got[key] - mean) < 1e-9
     assert Counter(k[0] for k in got) == Counter(k[0] for k in want)
+
+
+late_row = st.fixed_dictionaries(
+    {
+        "city": st.sampled_from(["a", "b"]),
+        "run_minutes": st.integers(min_value=0, max_value=4 * 24 * 60),
+        "delay_minutes": st.integers(min_value=0, max_value=3 * 24 * 60),
+    }
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(late_row, min_size=1, max_size=25))
+def test_late_arrivals_match_definition(spark, draws):
+    from isohyet.operators.analytics import late_arrivals
+
+    start = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    rows = []
+    for i, d in enumerate(draws, start=1):
+        at = start + dt.timedelta(minutes=d["run_minutes"])
+        rows.append((i, d["city"], "{}", at, at + dt.timedelta(minutes=d["delay_minutes"])))
+    got = {r.id: r.superseded for r in late_arrivals(spark.createDataFrame(rows, BRONZE)).collect()}
+    want = {
+        rid: any(c2 == city and at2 > at and made2 <= made for _, c2, _, at2, made2 in rows)
+        for rid, city, _, at, made in rows
+        if made > at
+    }
+    assert got == want
