@@ -40,9 +40,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
 def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
-    ``scalars`` must be a global aggregate (exactly one row), so broadcasting it is
-    bounded by construction; the join is an equi-join on a constant key.
+    Each column becomes a scalar subquery: Spark evaluates the one-row aggregate once and
+    inlines the value, so no join (and no pairing of rows) takes place.
     """
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(scalars.withColumn("_one", F.lit(1))), "_one"
-    ).drop("_one")
+    return df.select("*", *[scalars.select(c).scalar().alias(c) for c in scalars.columns])
