@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Shown in place of a missing metric in display tables.
 MISSING = "—"
 
+# Shown in place of a change that has no earlier value to compare with ("no comparison
+# basis"), as the dashboard's cards display it.
+NO_BASIS = "sem base comparativa"
+
 # Unit suffix of each ranking metric, written directly after the number.
 METRIC_UNITS = {
     "avg_temp": "°C",
@@ -38,3 +42,20 @@ def with_unit(value: Column, metric: Column, digits: int = 1) -> Column:
     for name, suffix in METRIC_UNITS.items():
         unit = F.when(metric == name, F.lit(suffix)).otherwise(unit)
     return F.concat(fixed(value, digits), unit)
+
+
+def with_suffix_or_missing(value: Column, suffix: str, digits: int = 1) -> Column:
+    """``value`` at fixed decimals followed by ``suffix``; a missing value shows as the placeholder."""
+    return F.coalesce(F.concat(fixed(value, digits), F.lit(suffix)), F.lit(MISSING))
+
+
+def signed_delta(value: Column, suffix: str, digits: int = 1) -> Column:
+    """A change with a ``+`` only above zero, fixed decimals and ``suffix``.
+
+    A missing or NaN change shows the no-basis phrase.
+    """
+    missing = value.isNull() | F.isnan(value.cast("double"))
+    sign = F.when(value > 0, F.lit("+")).otherwise(F.lit(""))
+    return F.when(missing, F.lit(NO_BASIS)).otherwise(
+        F.concat(sign, fixed(value, digits), F.lit(suffix))
+    )

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isohyet.functions.text import fixed, fixed_or_missing, with_unit
+from isohyet.functions.text import fixed, fixed_or_missing, signed_delta, with_suffix_or_missing, with_unit
 from isohyet.operators.labels import with_city_label
 from isohyet.operators.layers import latest_per_key, newest_first
 from isohyet.operators.versions import DAILY_LATEST_VERSION_SQL, HOURLY_LATEST_VERSION_SQL
@@ -198,6 +198,19 @@ def city_cards(daily_views: DataFrame, requests: DataFrame) -> DataFrame:
     return selected_cities(requests).join(cards, ["request_id", "city"], "left")
 
 
+def city_card_text(cards: DataFrame) -> DataFrame:
+    """City cards as displayed: temperatures in °C, rain and ET0 in mm, the change signed."""
+    return cards.select(
+        "request_id",
+        "city",
+        with_suffix_or_missing(F.col("avg_temp"), "°C").alias("avg_temp"),
+        signed_delta(F.col("avg_temp_change"), "°C").alias("avg_temp_change"),
+        with_suffix_or_missing(F.col("latest_max_temp"), "°C").alias("latest_max_temp"),
+        with_suffix_or_missing(F.col("total_precipitation"), " mm").alias("total_precipitation"),
+        with_suffix_or_missing(F.col("latest_et0"), " mm").alias("latest_et0"),
+    )
+
+
 def city_ranking(summary: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, cities ranked by its chosen metric: descending, NULLs last, ties by city."""
     metric = F.col("metric")
