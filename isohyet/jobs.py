@@ -222,6 +222,11 @@ def daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selections.daily_series(request_daily_views(spark, tables_dir))
 
 
+def chosen_metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each selection's chosen metric per city and day, for its daily table."""
+    return selections.chosen_metric_series(request_daily_views(spark, tables_dir), read_requests(spark, tables_dir))
+
+
 def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selections.hourly_series(request_hourly_views(spark, tables_dir))
 

@@ -241,6 +241,17 @@ def daily_series(daily_views: DataFrame) -> DataFrame:
     return wide.unpivot(["request_id", "city", "city_label", "day"], metrics, "metric", "value")
 
 
+def chosen_metric_series(daily_views: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request, city and day: the value of the request's chosen ranking metric, as double."""
+    metric = F.col("metric")
+    value = F.lit(None).cast("double")
+    for name in SUMMARY_METRICS:
+        value = F.when(metric == name, F.col(name).cast("double")).otherwise(value)
+    return daily_views.join(requests.select("request_id", "metric"), "request_id").select(
+        "request_id", "city", "city_label", "day", "metric", value.alias("value")
+    )
+
+
 def hourly_series(hourly_views: DataFrame) -> DataFrame:
     """Long format: four rows per selected hour (temperature, humidity, rain, ET0)."""
     metrics = ["temperature_2m", "relative_humidity_2m", "precipitation", "et0_fao_evapotranspiration"]
@@ -353,6 +364,15 @@ DAILY_SERIES_SQL = "\nUNION ALL\n".join(
     for m in ["avg_temp", "max_temp", "total_precipitation", "total_et0_fao_evapotranspiration"]
 )
 
+CHOSEN_METRIC_SERIES_SQL = f"""
+SELECT v.request_id, v.city, v.city_label, v.day, r.metric,
+    CAST(CASE r.metric WHEN 'avg_temp' THEN v.avg_temp WHEN 'max_temp' THEN v.max_temp
+        WHEN 'total_precipitation' THEN v.total_precipitation
+        WHEN 'total_et0_fao_evapotranspiration' THEN v.total_et0_fao_evapotranspiration
+        WHEN 'avg_wind_speed_10m' THEN v.avg_wind_speed_10m END AS DOUBLE) AS value
+FROM ({REQUEST_DAILY_VIEWS_SQL}) v JOIN dashboard_requests r ON r.request_id = v.request_id
+"""
+
 HOURLY_SERIES_SQL = "\nUNION ALL\n".join(
     f"SELECT request_id, city, city_label, record_time, '{m}' AS metric, CAST({m} AS DOUBLE) AS value "
     f"FROM ({REQUEST_HOURLY_VIEWS_SQL})"
