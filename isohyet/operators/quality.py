@@ -18,7 +18,7 @@ from isohyet.operators.layers import (
     SILVER_HOURLY_CURRENT_SQL,
     SILVER_HOURLY_HISTORY_SQL,
 )
-from isohyet.schemas import MEASURES, PAYLOAD_HOURLY
+from isohyet.schemas import MEASURES, PAYLOAD_SHAPE
 
 SILVER_CHECKED = ["city", "bronze_record_id", "ingestion_time", "record_time"]
 GOLD_CHECKED = ["city", "bronze_record_id", "ingestion_time", "day"]
@@ -90,7 +90,7 @@ def payload_shape_audit(bronze: DataFrame) -> DataFrame:
     parsed = bronze.select(
         F.col("id").alias("bronze_record_id"),
         "city",
-        F.from_json("raw_json", PAYLOAD_HOURLY).getField("hourly").alias("h"),
+        F.from_json("raw_json", PAYLOAD_SHAPE).getField("hourly").alias("h"),
     )
     time = F.col("h.time")
     n_hours = F.coalesce(F.size(time), F.lit(0))

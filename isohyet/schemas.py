@@ -129,6 +129,20 @@ PAYLOAD_HOURLY_TYPED = T.StructType(
     ]
 )
 
+# Parse target for profiling list shapes: hours as text, measure elements left as variants
+# (sizes are all that is needed, and any element kind parses).
+PAYLOAD_SHAPE = T.StructType(
+    [
+        T.StructField(
+            "hourly",
+            T.StructType(
+                [T.StructField("time", T.ArrayType(T.StringType()))]
+                + [T.StructField(m, T.ArrayType(T.VariantType())) for m in MEASURES]
+            ),
+        )
+    ]
+)
+
 # Parse target when only the hour list matters (which runs produced hourly rows).
 PAYLOAD_HOURS = T.StructType(
     [T.StructField("hourly", T.StructType([T.StructField("time", T.ArrayType(T.StringType()))]))]
