@@ -100,20 +100,6 @@ TABLE_SCHEMAS = {
     "dashboard_requests": DASHBOARD_REQUESTS,
 }
 
-# Payload parse target: only the hour list and the eight measure lists are read,
-# each element kept as text so that numbers and numeric strings cast alike.
-PAYLOAD_HOURLY = T.StructType(
-    [
-        T.StructField(
-            "hourly",
-            T.StructType(
-                [T.StructField("time", T.ArrayType(T.StringType()))]
-                + [T.StructField(m, T.ArrayType(T.StringType())) for m in MEASURES]
-            ),
-        )
-    ]
-)
-
 # Typed parse target for the hourly layer: hours as text (cast afterwards), measures read
 # straight into decimal(18,6). The JSON reader converts numbers and numeric strings alike
 # and, in FAILFAST mode, fails the job on any other text.
