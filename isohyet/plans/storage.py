@@ -29,16 +29,25 @@ SCHEMA_SUFFIX = ".schema.json"
 def work_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for ``purpose`` under the cluster's shared checkpoint folder.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint dir) as set by the
-    cluster; only when neither is set, as in local tests, a temporary folder is used.
+    The folder is the one that ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory) names. Without it, a cluster has no folder that all executors see, so this
+    raises ``ValueError``. Only a session whose driver and executors are one process may
+    go without the setting; it gets a temporary folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="isohyet-")
+        base = single_machine_folder(spark.sparkContext.master)
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/isohyet/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def single_machine_folder(master: str) -> str:
+    """A temporary folder for a session of one process; an error for any other ``master``."""
+    if master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return tempfile.mkdtemp(prefix="isohyet-")
+
+
 class FileSystem:
     """The Hadoop file system behind a path, as Spark itself resolves it."""
 
