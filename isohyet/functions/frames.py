@@ -2,39 +2,40 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Number the rows 1..n in ``order`` without funnelling them through one task.
+def with_running_total(
+    df: DataFrame, groups: list[str], group_order: list[Column], within: list[Column], weight: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``weight`` over all rows that come before each row, as ``name``.
 
-    Rows are range-partitioned and sorted on ``order``; a row's position is its index
-    inside its partition plus the row count of all earlier partitions. Only one count
-    per partition (a table of at most ``spark.sql.shuffle.partitions`` rows) is
-    gathered and broadcast, so this holds at any table size, unlike a window with no
-    partition key.
+    Rows are ordered by ``group_order``, which only uses the columns ``groups``, and inside
+    a group by ``within``. Each group's total is taken first, then running offsets over
+    that small table; a window per group does the rest. Everything rests on values in the
+    data, never on how rows are partitioned, so adaptive execution and repeated tasks can't
+    change the result. A group must fit one task, and the table of groups another.
     """
-    sorted_rows = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-    )
-    # monotonically_increasing_id = (partition index << 33) + row index in partition.
-    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("_offset"),
-    )
-    return (
-        sorted_rows.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + local + 1)
-        .drop("_part", "_mono", "_offset")
+    before = Window.orderBy(*group_order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*groups).agg(F.sum(weight).alias("_total"))
+    offsets = totals.select(
+        *[F.col(g).alias(f"_{g}") for g in groups], F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
     )
+    inside = Window.partitionBy(*groups).orderBy(*within).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+    same = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups])
+    return local.join(offsets, same).select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name))
+
+
+def with_positions(
+    df: DataFrame, groups: list[str], group_order: list[Column], within: list[Column], name: str = "position"
+) -> DataFrame:
+    """Number the rows 1..n in the order that ``with_running_total`` describes."""
+    numbered = with_running_total(df, groups, group_order, within, F.lit(1), name)
+    return numbered.withColumn(name, F.col(name) + 1)
 
 
 def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:

@@ -108,11 +108,6 @@ def hourly_kpis(hourly_latest: DataFrame) -> DataFrame:
 
 def gold_listing(gold_current: DataFrame) -> DataFrame:
     """Current daily summaries numbered newest run first, then newest day (NULL day first), then city."""
-    order = [
-        F.col("ingestion_time").desc(),
-        F.col("day").desc_nulls_first(),
-        F.col("city").asc(),
-    ]
     listed = with_positions(
         gold_current.select(
             "city",
@@ -123,7 +118,9 @@ def gold_listing(gold_current: DataFrame) -> DataFrame:
             "total_precipitation",
             "total_et0_fao_evapotranspiration",
         ),
-        order,
+        ["ingestion_time", "day"],
+        [F.col("ingestion_time").desc(), F.col("day").desc_nulls_first()],
+        [F.col("city").asc()],
     )
     return listed.select(
         "position",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isohyet.functions.frames import with_positions, with_scalars
+from isohyet.functions.json_text import is_json_object
 from isohyet.functions.time import instant_from_utc_wall_clock
 
 BRONZE_COLUMNS = ["id", "city", "raw_json", "ingestion_time", "created_at"]
@@ -22,21 +23,12 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["run_id", "city"])
 
 
-def is_json_object(body):
-    """True when ``body`` parses as JSON and its first non-blank character opens an object."""
-    return (
-        body.isNotNull()
-        & body.rlike(r"^\s*\{")
-        & F.try_parse_json(body).isNotNull()
-    )
-
-
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Every distinct response with its reason, validity and its run's verdict."""
     rows = distinct_responses(responses)
     reason = (
         F.when(F.col("status_code") != 200, "http_status")
-        .when(~F.coalesce(is_json_object(F.col("body")), F.lit(False)), "invalid_json")
+        .when(~is_json_object("body"), "invalid_json")
         .otherwise("ok")
     )
     classified = rows.withColumn("reason", reason).withColumn("valid", F.col("reason") == "ok")
@@ -57,21 +49,32 @@ def rejected_runs(classified: DataFrame) -> DataFrame:
     )
 
 
-def new_bronze_rows(classified: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Bronze rows for accepted runs not yet in bronze, with fresh ids above bronze's maximum.
+def fresh_responses(classified: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Responses of accepted runs that are not in bronze yet.
 
     A run is skipped when any of its (city, requested_at) pairs already appears in bronze
     as (city, ingestion_time), which makes a rerun after a stop append nothing twice.
-    Ids increase with (requested_at, run_id), numbered without a single-task window.
     """
     accepted = classified.where(F.col("run_accepted"))
     present = bronze.select("city", F.col("ingestion_time").alias("requested_at")).distinct()
     loaded_runs = accepted.join(present, ["city", "requested_at"], "left_semi").select("run_id").distinct()
-    fresh = accepted.join(loaded_runs, "run_id", "left_anti")
-    numbered = with_positions(
-        fresh.select("run_id", "city", "requested_at", "body"),
-        [F.col("requested_at"), F.col("run_id"), F.col("city")],
+    return accepted.join(loaded_runs, "run_id", "left_anti")
+
+
+def new_bronze_rows(classified: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Bronze rows for accepted runs not yet in bronze, with fresh ids above bronze's maximum.
+
+    Ids increase with (requested_at, run_id), numbered without a single-task window.
+    """
+    fresh = fresh_responses(classified, bronze)
+    # Only the keys are numbered; the bodies join afterwards.
+    positions = with_positions(
+        fresh.select("requested_at", "run_id", "city"),
+        ["requested_at", "run_id"],
+        [F.col("requested_at"), F.col("run_id")],
+        [F.col("city")],
     )
+    numbered = fresh.select("run_id", "city", "requested_at", "body").join(positions.drop("requested_at"), ["run_id", "city"])
     base = bronze.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     return with_scalars(numbered, base).select(
         (F.col("_base") + F.col("position")).alias("id"),

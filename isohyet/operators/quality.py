@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isohyet.functions.json_text import is_json
 from isohyet.operators.layers import (
     GOLD_DAILY_CURRENT_SQL,
     GOLD_DAILY_HISTORY_SQL,
@@ -124,7 +125,7 @@ def bronze_violations(bronze: DataFrame) -> DataFrame:
     ).select("id", F.lit("null_column").alias("problem"))
     repeated = duplicate_keys(bronze, ["id"]).select("id", F.lit("repeated_id").alias("problem"))
     invalid = bronze.where(
-        F.col("raw_json").isNotNull() & F.try_parse_json("raw_json").isNull()
+        F.col("raw_json").isNotNull() & ~is_json("raw_json")
     ).select("id", F.lit("invalid_json").alias("problem"))
     return nulls.unionByName(repeated).unionByName(invalid)
 

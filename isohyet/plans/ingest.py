@@ -42,7 +42,8 @@ def run_daily_ingest(
         staged_problems = bronze_violations(rows).limit(1).count()
         if staged_problems:
             raise ValueError("ingest batch violates bronze constraints; nothing appended")
-        path, _ = append_load(spark, rows, store.loads)
+        accepted = ingest.fresh_responses(classified, bronze).count()
+        path, _ = append_load(spark, rows, store.loads, expected_rows=accepted)
     finally:
         classified.unpersist()
     return spark.read.schema(BRONZE).parquet(path)

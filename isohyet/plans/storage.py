@@ -259,13 +259,20 @@ def recorded_schema(spark: SparkSession, table: str) -> T.StructType:
     return _schema_at(spark, current_version(spark, table))
 
 
-def append_load(spark: SparkSession, df: DataFrame, table: str) -> tuple[str, int]:
-    """Append ``df`` to an appendable table as one new ``load-<seq>`` folder, all or nothing."""
+def append_load(
+    spark: SparkSession, df: DataFrame, table: str, expected_rows: int | None = None
+) -> tuple[str, int]:
+    """Append ``df`` to an appendable table as one new ``load-<seq>`` folder, all or nothing.
+
+    With ``expected_rows``, a staged copy of any other length is dropped with an error.
+    """
     fs = FileSystem(spark, table)
     staging = f"{table}/_staging-{uuid.uuid4().hex}"
     try:
         df.write.mode("errorifexists").parquet(staging)
         rows = spark.read.parquet(staging).count()
+        if expected_rows is not None and rows != expected_rows:
+            raise ValueError(f"{rows} rows staged for {table}, {expected_rows} expected; nothing appended")
         seqs = _sequence(fs.children(table), LOAD_PREFIX)
         final = f"{table}/{LOAD_PREFIX}{(seqs[-1] + 1 if seqs else 1):08d}"
         fs.rename(staging, final)

@@ -24,23 +24,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than the cluster has.
-
-    Parquet splits only at row-group boundaries, so a small table written as one large
-    row group is read by a single task, and parsing its payloads would then run on one
-    core. Large tables already split into at least as many partitions as there are cores
-    and are returned unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw payloads, spread over all cores (parsing them is the costliest step)."""
-    return spread(read_table(spark, tables_dir, "bronze_forecasts"))
+    """Raw payloads of every fetch run."""
+    return read_table(spark, tables_dir, "bronze_forecasts")
 
 
 def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

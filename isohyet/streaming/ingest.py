@@ -40,9 +40,10 @@ def admit_complete_runs(
         new_rejected = rejected.join(seen, "run_id", "left_anti")
         if not new_rejected.isEmpty():
             append_load(spark, new_rejected, quarantine)
-        rows = ingest.new_bronze_rows(classified, store.frame(spark))
-        if not rows.isEmpty():
-            append_load(spark, rows, store.loads)
+        bronze = store.frame(spark)
+        accepted = ingest.fresh_responses(classified, bronze).count()
+        if accepted:
+            append_load(spark, ingest.new_bronze_rows(classified, bronze), store.loads, expected_rows=accepted)
     finally:
         classified.unpersist()
 

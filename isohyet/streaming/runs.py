@@ -18,14 +18,14 @@ from isohyet.streaming.sources import stream_table
 
 def silver_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_root(spark, "silver-stream")
-    bronze = stream_table(spark, table_path(tables_dir, "bronze_forecasts"), BRONZE, files_per_batch=1)
+    bronze = stream_table(spark, table_path(tables_dir, "bronze_forecasts"), BRONZE)
     layers.start_silver_history_stream(bronze, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return layers.read_silver_history(spark, f"{root}/table")
 
 
 def gold_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_root(spark, "gold-stream")
-    bronze = stream_table(spark, table_path(tables_dir, "bronze_forecasts"), BRONZE, files_per_batch=1)
+    bronze = stream_table(spark, table_path(tables_dir, "bronze_forecasts"), BRONZE)
     layers.start_gold_history_stream(bronze, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     stored = layers.read_gold_history(spark, f"{root}/table")
     if stored is None:
@@ -35,7 +35,7 @@ def gold_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_daily_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_root(spark, "daily-merge")
-    bronze = stream_table(spark, table_path(tables_dir, "bronze_forecasts"), BRONZE, files_per_batch=1)
+    bronze = stream_table(spark, table_path(tables_dir, "bronze_forecasts"), BRONZE)
     merges.start_latest_daily_merge(bronze, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     stored = merges.read_latest_daily(spark, f"{root}/table")
     if stored is None:
@@ -51,7 +51,7 @@ def daily_merge_schema(spark: SparkSession, tables_dir: str):
 
 def current_hourly_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_root(spark, "hourly-merge")
-    bronze = stream_table(spark, table_path(tables_dir, "bronze_forecasts"), BRONZE, files_per_batch=1)
+    bronze = stream_table(spark, table_path(tables_dir, "bronze_forecasts"), BRONZE)
     merges.start_current_hourly_merge(bronze, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     try:
         return read_current(spark, f"{root}/table").select(*SILVER_COLUMNS)
@@ -64,7 +64,7 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses_path = table_path(tables_dir, "api_responses")
     store = BronzeStore(read_bronze(spark, tables_dir), f"{root}/bronze_loads")
     expected = read_table(spark, tables_dir, "api_responses")
-    stream = stream_table(spark, responses_path, API_RESPONSES, files_per_batch=1)
+    stream = stream_table(spark, responses_path, API_RESPONSES)
     ingest.start_ingest_stream(
         stream, expected, store, f"{root}/landing", f"{root}/quarantine", f"{root}/checkpoint"
     ).awaitTermination()

@@ -6,22 +6,63 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from fixture import hand_bronze, hand_rows
 from isohyet.functions.frames import with_positions
+from isohyet.functions.json_text import is_json, is_json_object
 from isohyet.operators import layers
 from isohyet.plans.build import build_layers, stored_layers
 from isohyet.plans.publish import JdbcTarget, publish_jdbc, publish_snapshot
-from isohyet.plans.storage import leftover_stagings, read_current, recorded_schema, replace_table
+from isohyet.plans.storage import (
+    append_load,
+    leftover_stagings,
+    load_paths,
+    read_current,
+    recorded_schema,
+    replace_table,
+    single_machine_folder,
+)
 from isohyet.schemas import BRONZE, GOLD_COLUMNS, SILVER_COLUMNS
 from isohyet.streaming import layers as stream_layers
 from isohyet.streaming import merges
 from isohyet.streaming.sources import stream_table
 
 
-def test_with_positions_matches_a_global_sort(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5003).alias("k"), (F.col("id") % 3).alias("g"))
-    got = with_positions(df, [F.col("g").desc(), F.col("k").asc()]).collect()
-    expected = sorted(((r.g, r.k) for r in df.collect()), key=lambda t: (-t[0], t[1]))
-    assert [(r.g, r.k) for r in sorted(got, key=lambda r: r.position)] == expected
-    assert sorted(r.position for r in got) == list(range(1, 5001))
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_positions_are_whole_at_any_width_and_plan(spark, adaptive):
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        df = spark.range(0, 300_000, 1, 16).select(
+            (F.col("id") * 7919 % 300_007).alias("k"),
+            F.when(F.col("id") % 40 > 0, F.col("id") % 40).alias("g"),
+            F.repeat(F.lit("wide"), 60).alias("text"),
+        )
+        numbered = with_positions(df, ["g"], [F.col("g").desc_nulls_first()], [F.col("k").asc()])
+        got = numbered.select("g", "k", "position").toPandas().sort_values("position")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got.position.tolist() == list(range(1, 300_001))
+    expected = got.sort_values(["g", "k"], ascending=[False, True], na_position="first")
+    assert expected.position.tolist() == got.position.tolist()
+
+
+def test_append_refuses_a_copy_of_another_length(spark, scratch):
+    with pytest.raises(ValueError):
+        append_load(spark, spark.range(3), f"{scratch}/loads", expected_rows=4)
+    assert load_paths(spark, f"{scratch}/loads") == []
+
+
+def test_clusters_need_a_shared_work_folder():
+    assert single_machine_folder("local[4]")
+    for master in ("yarn", "local-cluster[2,1,1024]", "spark://host:7077"):
+        with pytest.raises(ValueError):
+            single_machine_folder(master)
+
+
+def test_whole_text_json_checks(spark):
+    # Bodies made up for this test.
+    bodies = ['{"a": 1}', ' {"a": 1, "a": 2}\n', '{"a": 1} trailing <html>', '{"a": 1}{"b": 2}', "[1]", '{"a": NaN}', "", None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = df.select("i", is_json_object("body").alias("object"), is_json("body").alias("json")).orderBy("i").collect()
+    assert [r.object for r in got] == [True, True, False, False, False, False, False, False]
+    assert [r.json for r in got] == [True, True, False, False, True, False, False, False]
 
 
 def test_build_layers_twice_gives_same_layers(spark, scratch):
