@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 
 def with_running_total(
-    df: DataFrame, groups: list[str], group_order: list[Column], within: list[Column], weight: Column, name: str
+    df: DataFrame,
+    groups: list[str],
+    group_order: list[Column],
+    within: list[Column],
+    weight: Column,
+    name: str,
+    apart: list[str] | None = None,
 ) -> DataFrame:
     """Add the sum of ``weight`` over all rows that come before each row, as ``name``.
 
@@ -17,9 +23,10 @@ def with_running_total(
     a group by ``within``. Each group's total is taken first, then running offsets over
     that small table; a window per group does the rest. Everything rests on values in the
     data, never on how rows are partitioned, so adaptive execution and repeated tasks can't
-    change the result. A group must fit one task, and the table of groups another.
+    change the result. A group must fit one task, and the table of groups another. With
+    ``apart``, some of ``groups``, sums start anew at each of their values.
     """
-    before = Window.orderBy(*group_order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*(apart or [])).orderBy(*group_order).rowsBetween(Window.unboundedPreceding, -1)
     totals = df.groupBy(*groups).agg(F.sum(weight).alias("_total"))
     offsets = totals.select(
         *[F.col(g).alias(f"_{g}") for g in groups], F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
