@@ -27,7 +27,8 @@ def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iter
     cuts = np.flatnonzero(np.diff(group)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(group)], strict=True):
         if end > start:
-            yield batch.slice(start, end - start)
+            # Copied, not sliced: Arrow's ASCII functions misread arrays that start inside a buffer.
+            yield batch.take(pa.array(np.arange(start, end)))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
