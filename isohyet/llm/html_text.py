@@ -54,6 +54,10 @@ class BlockParser(HTMLParser):
         self.parts: list[str] = []
         self.tags = self.linked = self.mains = 0
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers aren't used, so they aren't counted."""
+        return j
+
     def _here(self) -> tuple[bool, int]:
         return self.open[-1][1:] if self.open else (False, 0)
 
@@ -75,16 +79,19 @@ class BlockParser(HTMLParser):
             self.end_block()
             self._close_implied(tag)
         skipped, main = self._here()
-        values = dict(attrs)
-        hinted = any(HINTS.search(values.get(k) or "") for k in ("class", "id"))
-        hidden = "hidden" in values or values.get("aria-hidden") == "true"
-        plain = tag in MAIN or tag in ("html", "body")
-        skipped = skipped or tag in SKIPPED or hidden or (values.get("role") in ROLES) or (hinted and not plain)
+        skipped = skipped or tag in SKIPPED or (bool(attrs) and self._hinted(tag, dict(attrs)))
         if tag in MAIN and not main and not skipped:
             self.mains += 1
             main = self.mains
         self.open.append((tag, skipped, main))
 
+    def _hinted(self, tag: str, values: dict[str, str | None]) -> bool:
+        """Whether an element's attributes say that it holds no content."""
+        if "hidden" in values or values.get("aria-hidden") == "true" or values.get("role") in ROLES:
+            return True
+        named = any(HINTS.search(values.get(k) or "") for k in ("class", "id"))
+        return named and tag not in MAIN and tag not in ("html", "body")
+
     def _close_implied(self, tag: str) -> None:
         for k in range(len(self.open) - 1, -1, -1):
             name = self.open[k][0]
@@ -132,7 +139,8 @@ def content_regions(blocks: list[tuple[str, int, int, int]]) -> list[bool]:
     smooth = np.convolve(ratio, kernel)[reach : reach + len(ratio)] / weights
     dense = (smooth >= THRESHOLD * smooth.mean()) & (smooth > 0)
     if inside.any():
-        return list(np.isin(inside, np.unique(inside[dense & (inside > 0)])))
+        chosen = set(inside[dense & (inside > 0)].tolist())
+        return [main in chosen for main in inside.tolist()]
     return list(dense)
 
 

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.llm.labelled import fold, training_sample
-from isohyet.llm.tables import stored, text_table
+from isohyet.llm.labelled import in_fold, labelled_sample
+from isohyet.llm.tables import text_table
 from isohyet.llm.words import chunks, split_words
 
 # Kinds of bytes: other, lower case, upper case, digit, space, line break, stop, other mark, non-ASCII.
@@ -128,47 +128,44 @@ def fit_forest(x: np.ndarray, y: np.ndarray) -> Forest:
     return forest
 
 
-def document_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ``doc_id`` and ``features``, the statistics of its whole text."""
+def fit_quality(docs: DataFrame, labels: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> Forest:
+    """Learn from a bounded sample of ``labels`` (``doc_id``, ``quality``), none of them ``held_out``.
+
+    Without any such label, all texts will score 0.5.
+    """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, text):
-                values = statistics(part[text])
-                starts = pa.array(np.arange(0, values.size + 1, values.shape[1]), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [part[doc_id], pa.ListArray.from_arrays(starts, pa.array(values.ravel()))], [doc_id, "features"]
-                )
+            for part in chunks(batch, "text"):
+                values = pa.array(statistics(part["text"]).tolist(), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([values, part["label"]], ["x", "label"])
 
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(measure, f"`{doc_id}` {id_type}, features array<double>")
+    sample = labelled_sample(docs, labels, "quality", held_out, doc_id, text)
+    rows = sample.mapInArrow(measure, "x array<double>, label int").collect()
+    x = np.array([r["x"] for r in rows]).reshape(len(rows), len(STATISTICS))
+    return fit_forest(x, np.array([r["label"] for r in rows], dtype=float))
 
 
-def quality_scores(
-    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", folds: int = 3, held_fold: int = 1
-) -> DataFrame:
+def quality_scores(docs: DataFrame, forest: Forest, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text from 0 to 1; higher means more likely of good quality.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1). Rows whose id falls into ``held_fold``
-    teach nothing; without any other labels all texts score 0.5. Returns one row per row of
-    ``docs``: ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.5). Null and
-    empty texts are scored by their zero statistics. Only the two named columns are read.
+    Returns one row per row of ``docs``: ``doc_id`` and ``score``. Null and empty texts are scored by
+    their statistics, which are all zero. Only the two named columns are read.
     """
-    measured = stored(document_statistics(docs, doc_id, text), "statistics")
-    held_out = F.coalesce(fold(doc_id, folds) == held_fold, F.lit(False))
-    x, y = training_sample(measured, labels, "quality", held_out, doc_id)
-    forest = fit_forest(np.array(x).reshape(len(x), -1), np.array(y, dtype=float))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-            yield pa.RecordBatch.from_arrays([batch[doc_id], pa.array(forest.scores(values))], [doc_id, "score"])
+            for part in chunks(batch, text):
+                scores = forest.scores(statistics(part[text]))
+                yield pa.RecordBatch.from_arrays([part[doc_id], pa.array(scores)], [doc_id, "score"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    scored = measured.mapInArrow(score, f"`{doc_id}` {id_type}, score double")
-    return scored.select(doc_id, held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return docs.select(doc_id, text).mapInArrow(score, f"`{doc_id}` {id_type}, score double")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality score of every document."""
-    return quality_scores(text_table(spark, tables_dir, "documents"), text_table(spark, tables_dir, "labels"))
+    """Quality of every document; one fold in three teaches nothing."""
+    docs = text_table(spark, tables_dir, "documents")
+    held_out = in_fold("doc_id", 3, 1)
+    scored = quality_scores(docs, fit_quality(docs, text_table(spark, tables_dir, "labels"), held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

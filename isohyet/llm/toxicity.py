@@ -14,14 +14,15 @@ labelled toxic texts use far more often than chance allows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.llm.labelled import SAMPLE_ROWS, fold, training_sample
-from isohyet.llm.tables import stored, text_table
+from isohyet.llm.labelled import in_fold, labelled_sample
+from isohyet.llm.tables import text_table
 from isohyet.llm.words import chunks, split_words
 
 # Symbols of the lexicon: insult, threat, target, negation, reported speech.
@@ -109,38 +110,33 @@ def bare(word: str) -> str:
     return word.strip(MARKS)
 
 
-def learned_insults(docs: DataFrame, labels: DataFrame, held_out: Column, doc_id: str, text: str) -> list[str]:
-    """Words that mark toxic texts, from at most ``SAMPLE_ROWS`` labelled documents.
+def learned_insults(sample: DataFrame) -> list[str]:
+    """Words that mark toxic texts among the rows (text, label) of ``sample``.
 
     A word counts once a text. Its share of toxic texts must exceed the sample's by so much
     that its likelihood ratio passes ``EVIDENCE``. At most ``LEARNED_WORDS`` are returned.
     """
-    known = labels.where(F.col("toxic").isin(0, 1) & ~held_out).select(doc_id, "toxic")
-    sample = known.orderBy(F.xxhash64(doc_id), doc_id).limit(SAMPLE_ROWS)
-    # The sample's ids are few by its bound, so they go to the texts and not the texts to them.
-    chosen = docs.select(doc_id, text).join(F.broadcast(sample), doc_id).select(text, "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, text):
-                words, offsets = split_words(part[text])
+            for part in chunks(batch, "text"):
+                words, offsets = split_words(part["text"])
                 coded = words.dictionary_encode()
-                size = max(len(coded.dictionary), 1)
+                size = len(coded.dictionary)
                 owner = np.repeat(np.arange(len(part)), np.diff(offsets))
-                pairs = np.unique(owner * size + coded.indices.to_numpy(zero_copy_only=False))
-                toxic = part["toxic"].to_numpy(zero_copy_only=False)[pairs // size]
-                texts = np.bincount(pairs % size, minlength=size)[: len(coded.dictionary)]
-                hits = np.bincount(pairs % size, weights=toxic, minlength=size)[: len(coded.dictionary)]
-                names = [bare(w) for w in coded.dictionary.to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.string()), pa.array(texts, pa.int64()), pa.array(hits.astype(np.int64))],
-                    ["word", "texts", "toxic"],
-                )
-
-    rate = sample.agg(F.avg("toxic")).first()[0]
+                text, word = np.divmod(np.unique(owner * size + coded.indices.to_numpy(zero_copy_only=False)), max(size, 1))
+                toxic = part["label"].to_numpy(zero_copy_only=False)[text]
+                columns = [
+                    pa.array([bare(w) for w in coded.dictionary.to_pylist()], pa.string()),
+                    pa.array(np.bincount(word, minlength=size).astype(np.int64)),
+                    pa.array(np.bincount(word, weights=toxic, minlength=size).astype(np.int64)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "texts", "toxic"])
+
+    rate = sample.agg(F.avg("label")).first()[0]
     if not rate or rate == 1:
         return []
-    counts = chosen.mapInArrow(count, "word string, texts long, toxic long").where("length(word) > 2")
+    counts = sample.mapInArrow(count, "word string, texts long, toxic long").where("length(word) > 2")
     counts = counts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     share = F.col("toxic") / F.col("texts")
     other = F.when(share < 1, (F.col("texts") - F.col("toxic")) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
@@ -179,29 +175,13 @@ def clause_readings(texts: pa.Array, learned: list[str] | None = None) -> np.nda
     return out
 
 
-def readings(docs: DataFrame, learned: list[str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ``doc_id`` and ``features``, its whole text's count of each reading."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, text):
-                counts = clause_readings(part[text], learned)
-                starts = pa.array(np.arange(0, counts.size + 1, len(READINGS)), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [part[doc_id], pa.ListArray.from_arrays(starts, pa.array(counts.ravel()))], [doc_id, "features"]
-                )
-
-    id_type = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(read, f"`{doc_id}` {id_type}, features array<double>")
-
-
-def fit_weights(features: list[list[float]], labels: list[int]) -> tuple[np.ndarray, float]:
+def fit_weights(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic weights nearest to ``PRIOR`` that explain the labels; ``PRIOR`` without any."""
     prior = np.append(PRIOR, BIAS)
-    if not labels:
+    if not len(labels):
         return PRIOR, BIAS
-    x = np.column_stack([_scaled(np.array(features)), np.ones(len(labels))])
-    y, w = np.array(labels, dtype=float), prior.copy()
+    x = np.column_stack([_scaled(features), np.ones(len(labels))])
+    y, w = labels.astype(float), prior.copy()
     for _ in range(25):  # Newton's method
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         gradient = x.T @ (p - y) + (w - prior)
@@ -210,34 +190,72 @@ def fit_weights(features: list[list[float]], labels: list[int]) -> tuple[np.ndar
     return w[:-1], float(w[-1])
 
 
-def _scaled(counts):
+def _scaled(counts: np.ndarray) -> np.ndarray:
     """The first finding of a kind weighs most."""
     return np.minimum(counts, 1) + 0.25 * np.log1p(np.maximum(counts - 1, 0))
 
 
-def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", folds: int = 5, held_fold: int = 0
-) -> DataFrame:
+@dataclass
+class ToxicityModel:
+    """Learned insults and the weight of each reading."""
+
+    insults: list[str]
+    weights: np.ndarray
+    bias: float
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """Probability that each text is toxic."""
+        return 1 / (1 + np.exp(-(_scaled(clause_readings(texts, self.insults)) @ self.weights + self.bias)))
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text"
+) -> ToxicityModel:
+    """Learn from a bounded sample of ``labels`` (``doc_id``, ``toxic``), none of them ``held_out``."""
+    sample = labelled_sample(docs, labels, "toxic", held_out, doc_id, text)
+    insults = learned_insults(sample)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                counts = pa.array(clause_readings(part["text"], insults).tolist(), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_arrays([counts, part["label"]], ["counts", "label"])
+
+    rows = sample.mapInArrow(read, "counts array<double>, label int").collect()
+    counts = np.array([r["counts"] for r in rows]).reshape(len(rows), len(READINGS))
+    return ToxicityModel(insults, *fit_weights(counts, np.array([r["label"] for r in rows])))
+
+
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text from 0 to 1; higher means more likely toxic.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Rows whose id falls into ``held_fold``
-    teach nothing. Returns one row per row of ``docs``: ``doc_id``, ``held_out``, ``score`` and
-    ``predicted`` (1 from a score of 0.5). Null and empty texts get the score of a text
-    without findings. Only the two named columns of ``docs`` are read.
+    Returns one row per row of ``docs``: ``doc_id`` and ``score``. Null and empty texts get the
+    score of a text without findings. Only the two named columns are read.
     """
-    held_out = F.coalesce(fold(doc_id, folds) == held_fold, F.lit(False))
-    learned = learned_insults(docs, labels, held_out, doc_id, text)
-    read = stored(readings(docs, learned, doc_id, text), "readings")
-    weights, bias = fit_weights(*training_sample(read, labels, "toxic", held_out, doc_id))
-    total = F.lit(bias)
-    for k, weight in enumerate(weights):
-        count = F.col("features")[k]
-        total += float(weight) * (F.least(count, F.lit(1.0)) + 0.25 * F.log1p(F.greatest(count - 1, F.lit(0.0))))
-    score = 1 / (1 + F.exp(-total))
-    scored = read.select(doc_id, held_out.alias("held_out"), score.alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, text):
+                yield pa.RecordBatch.from_arrays([part[doc_id], pa.array(model.scores(part[text]))], [doc_id, "score"])
+
+    id_type = docs.schema[doc_id].dataType.simpleString()
+    return docs.select(doc_id, text).mapInArrow(score, f"`{doc_id}` {id_type}, score double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text scores below ``limit``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch, text):
+                yield part.filter(pa.array(model.scores(part[text]) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity score of every document."""
-    return toxicity_scores(text_table(spark, tables_dir, "documents"), text_table(spark, tables_dir, "labels"))
+    """Toxicity of every document; one fold in five teaches nothing."""
+    docs = text_table(spark, tables_dir, "documents")
+    held_out = in_fold("doc_id", 5, 0)
+    scored = toxicity_scores(docs, fit_toxicity(docs, text_table(spark, tables_dir, "labels"), held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
