@@ -12,11 +12,16 @@ Groups of any size are handled without listing their pairs. Equal shingle sets a
 node. The documents of one prefix shingle are first compared with the most central of
 them only. What that does not connect is then compared with the rest of its list, so no
 link between different components is ever missed.
+
+Posts also carry a parity sketch: bit ``i`` tells whether an odd number of the set's shingles
+fall into class ``i``. Two sets differ in at least as many shingles as their sketches do in
+bits, so most unrelated pairs are turned away while lists are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,7 @@ from isohyet.llm.words import chunks, distinct_shingles, mixed, shingle_hashes,
 SKETCH_BITS = 20
 SLICES = 64
 ORDERS = 3
+SKETCH = ["s0", "s1", "s2", "s3"]
 
 
 def shingle_frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
@@ -68,28 +74,40 @@ def shingle_frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
     """A small number per counter that grows with how far its count exceeds chance."""
     mean = counts.mean()
-    return np.clip(np.log2((counts + 1) / (mean + 4 * np.sqrt(mean) + 2)) + 1, 0, 31).astype(np.uint64)
+    return np.clip(np.log2((counts + 1) / (mean + 2 * np.sqrt(mean) + 2)) + 1, 0, 31).astype(np.uint64)
 
 
-def _prefixes(keys: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """Each text's ``lengths[i]`` smallest keys, in ascending order."""
+def _prefixes(keys: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, short: bool) -> pa.ListArray:
+    """Each text's ``lengths[i]`` smallest keys, in ascending order; ``short`` keeps 16 bits of each."""
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(sizes), dtype=np.int64), sizes)
     order = np.lexsort((keys, owner))
     starts = np.concatenate([[0], np.cumsum(lengths)])
     picked = np.repeat(offsets[:-1] - starts[:-1], lengths) + np.arange(starts[-1])
-    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(keys[order][picked].view(np.int64)))
+    kept = keys[order][picked]
+    kept = kept.astype(np.uint16).view(np.int16) if short else kept.view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(kept))
+
+
+def _nodes(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A 64-bit digest of each shingle set; null for an empty set."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles + np.uint64(9)))])
+    digests = mixed(sums[offsets[1:]] - sums[offsets[:-1]])
+    return pa.array(digests.view(np.int64), mask=np.diff(offsets) == 0)
 
 
-def _nodes(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes | None]:
-    """A 128-bit digest of each shingle set; null for an empty set."""
-    sums = [np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles ^ np.uint64(salt)))]) for salt in (1, 2)]
-    digests = np.stack([mixed(s[offsets[1:]] - s[offsets[:-1]]) for s in sums], axis=1)
-    return [d.tobytes() if n else None for d, n in zip(digests, np.diff(offsets), strict=True)]
+def _parities(shingles: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+    """The columns ``SKETCH`` of each set."""
+    bits = 64 * len(SKETCH)
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    classes = (mixed(shingles + np.uint64(7)) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(owner * bits + classes, minlength=(len(offsets) - 1) * bits) & 1
+    words = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, len(SKETCH))
+    return [pa.array(np.ascontiguousarray(column)) for column in words.T]
 
 
 def signatures(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
-    """Per text: ``id``, ``n_shingles``, ``node`` and its prefix under each order."""
+    """Per text: ``id``, ``n_shingles``, ``node``, its sketch and its prefix under each order."""
     spark = docs.sparkSession
     classes = spark.sparkContext.broadcast(frequency_classes(shingle_frequencies(docs, text, width)))
 
@@ -100,16 +118,18 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int, percent: int
                 n = np.diff(offsets)
                 lengths = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
                 rank = classes.value[shingles >> np.uint64(64 - SKETCH_BITS)] << np.uint64(58)
-                columns = [part[doc_id], pa.array(n, pa.int64()), pa.array(_nodes(shingles, offsets), pa.binary())]
+                columns = [part[doc_id], pa.array(n, pa.int64()), _nodes(shingles, offsets)]
+                columns += _parities(shingles, offsets)
                 for k in range(ORDERS):
                     keys = rank | (mixed(shingles + np.uint64(k)) >> np.uint64(6))
-                    columns.append(_prefixes(keys, offsets, lengths))
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "node", *names])
+                    columns.append(_prefixes(keys, offsets, lengths, short=k > 0))
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "node", *SKETCH, *names])
 
     names = [f"order{k}" for k in range(ORDERS)]
     id_type = docs.schema[doc_id].dataType.simpleString()
-    arrays = ", ".join(f"{name} array<long>" for name in names)
-    return docs.select(doc_id, text).mapInArrow(sign, f"id {id_type}, n_shingles long, node binary, {arrays}")
+    arrays = ", ".join(f"{name} array<{'short' if k else 'long'}>" for k, name in enumerate(names))
+    sketch = ", ".join(f"{name} long" for name in SKETCH)
+    return docs.select(doc_id, text).mapInArrow(sign, f"id {id_type}, n_shingles long, node long, {sketch}, {arrays}")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -117,7 +137,8 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     total = F.col(f"{a}.n") + F.col(f"{b}.n")
     needed = F.ceil(total * percent / F.lit(100 + percent))
     left = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
-    return (left >= needed) & (F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent)
+    differing = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH])
+    return (left >= needed) & (differing <= total - 2 * needed) & (F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent)
 
 
 def _verifier(docs: DataFrame, doc_id: str, text: str, width: int, percent: int, nodes: DataFrame) -> Callable:
@@ -128,7 +149,7 @@ def _verifier(docs: DataFrame, doc_id: str, text: str, width: int, percent: int,
             for part in chunks(batch, text):
                 shingles, offsets = distinct_shingles(part[text], width)
                 arrays = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(_nodes(shingles, offsets), pa.binary()), arrays], ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([_nodes(shingles, offsets), arrays], ["node", "shingles"])
 
     later = [f"order{k}" for k in range(1, ORDERS)]
 
@@ -143,7 +164,7 @@ def _verifier(docs: DataFrame, doc_id: str, text: str, width: int, percent: int,
         needed = kept.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         owners = nodes.join(needed, "node", "left_semi").select(F.col("id").alias(doc_id))
         found = docs.select(doc_id, text).join(owners, doc_id, "left_semi")
-        found = found.mapInArrow(sets, "node binary, shingles array<long>").where("node is not null")
+        found = found.mapInArrow(sets, "node long, shingles array<long>").where("node is not null")
         found = stored(found.dropDuplicates(["node"]), "shingle-sets")
         both = kept.join(found.toDF("a", "a_set"), "a").join(found.toDF("b", "b_set"), "b")
         common = F.size(F.array_intersect("a_set", "b_set"))
@@ -168,27 +189,31 @@ def near_duplicate_groups(
     arrays = [f"order{k}" for k in range(ORDERS)]
     # Each distinct set once, under the smallest id that has it.
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("id"), F.max("n_shingles").alias("n"), *[F.max(x).alias(x) for x in arrays]
+        F.min("id").alias("id"),
+        F.max("n_shingles").cast("int").alias("n"),
+        *[F.max(x).alias(x) for x in [*SKETCH, *arrays]],
     )
     nodes = stored(nodes.where("id is not null"), "nodes")
-    posts = nodes.select("node", "n", F.posexplode("order0").alias("place", "token"))
-    hubs = posts.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("place", "node", "n")).alias("hub"))
-    hubs = stored(hubs.where("size > 1").select("token", "hub"), "hubs")
-    posts = stored(posts.join(hubs, "token"), "posts")
+    posts = nodes.select("node", F.posexplode("order0").alias("place", "token"))
+    shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("token")
+    posts = posts.join(stored(shared, "shared-shingles"), "token").join(nodes.select("node", "n", *SKETCH), "node")
+    posts = stored(posts, "posts")
+    hubs = posts.groupBy("token").agg(F.min(F.struct("place", "node", "n", *SKETCH)).alias("hub"))
+    hubs = stored(hubs, "hubs")
 
     verified = _verifier(docs, doc_id, text, width, percent, nodes)
-    near_hub = posts.alias("p").where("node <> hub.node").where(_may_link("p", "hub", percent))
-    pairs = near_hub.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
+    near_hub = posts.alias("p").join(hubs, "token").where((F.col("p.node") != F.col("hub.node")) & _may_link("p", "hub", percent))
+    pairs = near_hub.select(F.least("p.node", "hub.node").alias("a"), F.greatest("p.node", "hub.node").alias("b"))
     links = stored(verified(pairs), "hub-links")
     groups = connected_components(links)
 
     # What is not in its hub's group yet is compared with the other members of the list.
-    labelled = posts.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    labelled = posts.join(hubs.select("token", "hub.node").toDF("token", "hub"), "token").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     hub_groups = groups.select(F.col("node").alias("hub_node"), F.col("component").alias("hub_component"))
     labelled = stored(
-        labelled.join(hub_groups, F.col("hub.node") == F.col("hub_node"), "left")
-        .withColumn("apart", F.col("group") != F.coalesce("hub_component", "hub.node"))
-        .select("token", "node", "n", "place", "group", "apart", (F.col("node") == F.col("hub.node")).alias("is_hub")),
+        labelled.join(hub_groups, F.col("hub") == F.col("hub_node"), "left")
+        .withColumn("apart", F.col("group") != F.coalesce("hub_component", "hub"))
+        .select("token", "node", "n", "place", *SKETCH, "group", "apart", (F.col("node") == F.col("hub")).alias("is_hub")),
         "labelled-posts",
     )
     # Where both are apart, one direction is enough.
