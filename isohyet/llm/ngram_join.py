@@ -34,6 +34,7 @@ from isohyet.llm.words import chunks, distinct_shingles, mixed, shingle_hashes,
 
 SKETCH_BITS = 20
 SLICES = 64
+BITMAP_BITS = 1 << 28
 ORDERS = 3
 SKETCH = ["s0", "s1", "s2", "s3"]
 
@@ -78,14 +79,14 @@ def frequency_classes(counts: np.ndarray) -> np.ndarray:
 
 
 def _prefixes(keys: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, short: bool) -> pa.ListArray:
-    """Each text's ``lengths[i]`` smallest keys, in ascending order; ``short`` keeps 16 bits of each."""
+    """Each text's ``lengths[i]`` smallest keys, in ascending order; ``short`` keeps 32 bits of each."""
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(sizes), dtype=np.int64), sizes)
     order = np.lexsort((keys, owner))
     starts = np.concatenate([[0], np.cumsum(lengths)])
     picked = np.repeat(offsets[:-1] - starts[:-1], lengths) + np.arange(starts[-1])
     kept = keys[order][picked]
-    kept = kept.astype(np.uint16).view(np.int16) if short else kept.view(np.int64)
+    kept = kept.astype(np.uint32).view(np.int32) if short else kept.view(np.int64)
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(kept))
 
 
@@ -127,11 +128,46 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int, percent: int
 
     names = [f"order{k}" for k in range(ORDERS)]
     id_type = docs.schema[doc_id].dataType.simpleString()
-    arrays = ", ".join(f"{name} array<{'short' if k else 'long'}>" for k, name in enumerate(names))
+    arrays = ", ".join(f"{name} array<{'int' if k else 'long'}>" for k, name in enumerate(names))
     sketch = ", ".join(f"{name} long" for name in SKETCH)
     return docs.select(doc_id, text).mapInArrow(sign, f"id {id_type}, n_shingles long, node long, {sketch}, {arrays}")
 
 
+def with_likely_ids(docs: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
+    """Rows of ``docs`` whose id is in the one-column table ``ids``, and a few more.
+
+    A bitmap of id hashes goes to the texts, so texts aren't shuffled to find them. It has 32
+    bits an id, up to ``BITMAP_BITS``; beyond that, more rows than needed pass.
+    """
+    bits = min(BITMAP_BITS, max(SLICES * 8, 1 << (ids.count() * 32).bit_length()))
+    width = bits // SLICES
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        maps: dict[int, np.ndarray] = {}
+        for batch in batches:
+            place = batch["place"].to_numpy()
+            for k in np.unique(place // width):
+                maps.setdefault(int(k), np.zeros(width, dtype=bool))[place[place // width == k] % width] = True
+        yield pa.RecordBatch.from_pydict(
+            {"slice": pa.array(list(maps), pa.int64()), "bits": pa.array([np.packbits(m).tobytes() for m in maps.values()], pa.binary())}
+        )
+
+    place = F.pmod(F.xxhash64(doc_id), F.lit(bits))
+    places = ids.select(place.alias("place"), F.floor(place / width).alias("slice")).repartition("slice").select("place")
+    found = {r["slice"]: r["bits"] for r in places.mapInArrow(fill, "slice long, bits binary").collect()}
+    whole = b"".join(found.get(k, bytes(width // 8)) for k in range(SLICES))
+    bitmap = docs.sparkSession.sparkContext.broadcast(whole)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.frombuffer(bitmap.value, dtype=np.uint8)
+        for batch in batches:
+            at = batch["_place"].to_numpy()
+            hit = known[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1
+            yield batch.drop_columns(["_place"]).filter(pa.array(hit.astype(bool)))
+
+    return docs.withColumn("_place", place).mapInArrow(keep, docs.schema)
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether two posts leave room for a link if theirs is the first shingle in common."""
     total = F.col(f"{a}.n") + F.col(f"{b}.n")
@@ -163,8 +199,8 @@ def _verifier(docs: DataFrame, doc_id: str, text: str, width: int, percent: int,
         kept = stored(kept.select("a", "b"), "candidates")
         needed = kept.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         owners = nodes.join(needed, "node", "left_semi").select(F.col("id").alias(doc_id))
-        found = docs.select(doc_id, text).join(owners, doc_id, "left_semi")
-        found = found.mapInArrow(sets, "node long, shingles array<long>").where("node is not null")
+        found = with_likely_ids(docs.select(doc_id, text), owners, doc_id)
+        found = found.mapInArrow(sets, "node long, shingles array<long>").join(needed, "node", "left_semi")
         found = stored(found.dropDuplicates(["node"]), "shingle-sets")
         both = kept.join(found.toDF("a", "a_set"), "a").join(found.toDF("b", "b_set"), "b")
         common = F.size(F.array_intersect("a_set", "b_set"))
