@@ -19,7 +19,7 @@ END_ID = 1
 # Lower-case words of these characters have one form only, and split as PIECE does.
 PLAIN = re.compile(r"[!-~à-öø-ÿÀ-ÖØ-Þ]*")
 PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿß]+|[0-9]|[^a-zà-öø-ÿß0-9]+")
-KEPT_PIECES = 800_000
+KEPT_PIECES = 500_000
 
 
 def default_vocabulary() -> str:
