@@ -9,6 +9,7 @@ result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isohyet.operators import analytics, ingest, labels, layers, locations, quality, selections, versions
 from isohyet.plans.build import build_layers, stored_layers
@@ -103,7 +104,7 @@ def gold_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_ingestion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.last_ingestion(layers.gold_daily_current(read_bronze(spark, tables_dir)))
+    return analytics.last_ingestion(layers.latest_run_per_city(layers.ingestion_runs(read_bronze(spark, tables_dir))))
 
 
 def bronze_rows_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +177,11 @@ def quality_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selections.request_daily_views(
-        layers.gold_daily_history(read_bronze(spark, tables_dir)),
+        layers.gold_daily_history(
+            selections.payloads_of_cities(
+                read_bronze(spark, tables_dir), read_requests(spark, tables_dir).select(F.explode("cities").alias("city"))
+            )
+        ),
         read_labels(spark, tables_dir),
         read_requests(spark, tables_dir),
     )
@@ -184,7 +189,11 @@ def request_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_hourly_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selections.request_hourly_views(
-        layers.silver_hourly_history(read_bronze(spark, tables_dir)),
+        layers.silver_hourly_history(
+            selections.payloads_of_cities(
+                read_bronze(spark, tables_dir), read_requests(spark, tables_dir).select(F.col("hourly_city").alias("city"))
+            )
+        ),
         read_labels(spark, tables_dir),
         read_requests(spark, tables_dir),
     )

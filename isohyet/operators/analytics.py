@@ -149,8 +149,8 @@ def bronze_rows_per_city(bronze: DataFrame) -> DataFrame:
 
 
 def ingestions_per_city(runs: DataFrame) -> DataFrame:
-    """Runs with hourly rows per city (exact distinct count of run ids)."""
-    return runs.groupBy("city").agg(F.countDistinct("bronze_record_id").alias("ingestions"))
+    """Runs with hourly rows per city; ``runs`` has one row per run."""
+    return runs.groupBy("city").agg(F.count("bronze_record_id").alias("ingestions"))
 
 
 def approx_ingestions_per_city(runs: DataFrame, rsd: float = 0.01) -> DataFrame:

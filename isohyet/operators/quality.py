@@ -93,11 +93,11 @@ def payload_shape_audit(bronze: DataFrame) -> DataFrame:
         "city",
         F.from_json("raw_json", PAYLOAD_SHAPE).getField("hourly").alias("h"),
     )
-    time = F.col("h.time")
-    n_hours = F.coalesce(F.size(time), F.lit(0))
-    n_hours = F.when(n_hours < 0, 0).otherwise(n_hours)
-    null_hours = F.coalesce(F.size(F.filter(time, lambda x: x.isNull())), F.lit(0))
-    distinct_hours = F.coalesce(F.size(F.array_distinct(F.filter(time, lambda x: x.isNotNull()))), F.lit(0))
+    # An absent list counts as empty; the size of NULL depends on the session's ANSI mode.
+    time = F.coalesce("h.time", F.array().cast("array<string>"))
+    n_hours = F.size(time)
+    null_hours = F.size(F.filter(time, lambda x: x.isNull()))
+    distinct_hours = F.size(F.array_distinct(F.filter(time, lambda x: x.isNotNull())))
 
     def count_measures(predicate) -> F.Column:
         return reduce(lambda a, b: a + b, [F.when(predicate(F.col("h").getField(m)), 1).otherwise(0) for m in MEASURES])

@@ -66,6 +66,11 @@ def selected_days(requests: DataFrame) -> DataFrame:
     return ranged.select("request_id", "city", F.explode("days").alias("day"))
 
 
+def payloads_of_cities(bronze: DataFrame, cities: DataFrame) -> DataFrame:
+    """The raw payloads of ``cities`` (column ``city``), so that no other payload is parsed."""
+    return bronze.join(cities.distinct(), "city", "left_semi")
+
+
 def request_daily_views(gold_history: DataFrame, labels: DataFrame, requests: DataFrame) -> DataFrame:
     """Newest daily summary of each selected city and day, per request.
 
@@ -112,22 +117,23 @@ def city_period_summary(daily_views: DataFrame) -> DataFrame:
     ).select("request_id", "city", "city_label", *SUMMARY_METRICS)
 
 
-def with_last_day(daily_views: DataFrame) -> DataFrame:
-    """Add ``last_day``: the latest day among all rows of the same request."""
-    return daily_views.withColumn("last_day", F.max("day").over(Window.partitionBy("request_id")))
-
-
 def overview_kpis(daily_views: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request with rows: last-day temperature and ET0 means, period rain and wind."""
-    on_last = F.col("day") == F.col("last_day")
-    kpis = with_last_day(daily_views).groupBy("request_id").agg(
-        F.max("last_day").alias("last_day"),
-        F.avg(F.when(on_last, F.col("avg_temp"))).alias("avg_temp_last_day"),
-        F.coalesce(F.sum("total_precipitation"), F.lit(0)).cast("double").alias("total_precipitation"),
-        F.avg(F.when(on_last, F.col("total_et0_fao_evapotranspiration")).cast("double")).alias(
-            "avg_et0_last_day"
-        ),
-        F.avg("avg_wind_speed_10m").alias("avg_wind_speed_10m"),
+    """Per request with rows: last-day temperature and ET0 means, period rain and wind.
+
+    Days are summed up first, so no task holds all rows of a request.
+    """
+    averaged = {"temp": "avg_temp", "et0": "total_et0_fao_evapotranspiration", "wind": "avg_wind_speed_10m"}
+    days = daily_views.groupBy("request_id", "day").agg(
+        F.sum("total_precipitation").alias("rain"),
+        *[F.sum(F.col(c).cast("double")).alias(f"{k}_sum") for k, c in averaged.items()],
+        *[F.count(c).alias(f"{k}_count") for k, c in averaged.items()],
+    )
+    kpis = days.groupBy("request_id").agg(
+        F.max("day").alias("last_day"),
+        F.max_by(F.try_divide("temp_sum", "temp_count"), "day").alias("avg_temp_last_day"),
+        F.coalesce(F.sum("rain"), F.lit(0)).cast("double").alias("total_precipitation"),
+        F.max_by(F.try_divide("et0_sum", "et0_count"), "day").alias("avg_et0_last_day"),
+        F.try_divide(F.sum("wind_sum"), F.sum("wind_count")).alias("avg_wind_speed_10m"),
     )
     chosen = requests.select(
         "request_id", F.size(F.array_distinct("cities")).cast("int").alias("cities_selected")
@@ -144,10 +150,14 @@ def overview_kpis(daily_views: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def latest_day_slice(daily_views: DataFrame) -> DataFrame:
-    """Daily rows on each request's last available day."""
+    """Daily rows on each request's last available day.
+
+    Earlier days are dropped before the shuffle, since only the first rank is kept.
+    """
+    newest = F.rank().over(Window.partitionBy("request_id").orderBy(F.col("day").desc()))
     return (
-        with_last_day(daily_views)
-        .where(F.col("day") == F.col("last_day"))
+        daily_views.withColumn("_rank", newest)
+        .where(F.col("_rank") == 1)
         .select("request_id", "city", "day", *LATEST_DAILY_METRICS, "city_label")
     )
 
@@ -203,9 +213,9 @@ def city_card_text(cards: DataFrame) -> DataFrame:
     return cards.select(
         "request_id",
         "city",
-        with_suffix_or_missing(F.col("avg_temp"), "°C").alias("avg_temp"),
-        signed_delta(F.col("avg_temp_change"), "°C").alias("avg_temp_change"),
-        with_suffix_or_missing(F.col("latest_max_temp"), "°C").alias("latest_max_temp"),
+        with_suffix_or_missing(F.col("avg_temp"), " °C").alias("avg_temp"),
+        signed_delta(F.col("avg_temp_change"), " °C").alias("avg_temp_change"),
+        with_suffix_or_missing(F.col("latest_max_temp"), " °C").alias("latest_max_temp"),
         with_suffix_or_missing(F.col("total_precipitation"), " mm").alias("total_precipitation"),
         with_suffix_or_missing(F.col("latest_et0"), " mm").alias("latest_et0"),
     )

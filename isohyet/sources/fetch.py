@@ -92,7 +92,12 @@ def fetch_payloads(
     zone: str = DISPLAY_ZONE,
     concurrency: int = 4,
 ) -> DataFrame:
-    """Call the service once per location (``city, lat, lon``) and return the landed responses."""
+    """Call the service once per city of ``locations`` (``city, lat, lon``) and return the responses.
+
+    Of a city that is listed more than once, the smallest coordinates are asked for.
+    """
+    place = F.min(F.struct("lat", "lon"))
+    locations = locations.groupBy("city").agg(place.alias("_place")).select("city", "_place.lat", "_place.lon")
     variables = hourly_variables(extra_variables)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

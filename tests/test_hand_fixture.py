@@ -245,6 +245,6 @@ def test_single_selection_filters(spark, bronze):
 def test_city_card_text(spark, bronze):
     views = selections.request_daily_views(layers.gold_daily_history(bronze), hand_labels(spark), hand_requests(spark))
     cards = by_key(selections.city_card_text(selections.city_cards(views, hand_requests(spark))).collect(), "city")
-    assert (cards["a"].avg_temp, cards["a"].avg_temp_change, cards["a"].latest_et0) == ("19.5°C", "+2.5°C", "—")
+    assert (cards["a"].avg_temp, cards["a"].avg_temp_change, cards["a"].latest_et0) == ("19.5 °C", "+2.5 °C", "—")
     assert (cards["b"].avg_temp_change, cards["b"].total_precipitation) == ("sem base comparativa", "0.0 mm")
     assert cards["c"].avg_temp == "—" and cards["c"].avg_temp_change == "sem base comparativa"
