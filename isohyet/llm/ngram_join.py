@@ -200,8 +200,8 @@ def _verifier(docs: DataFrame, doc_id: str, text: str, width: int, percent: int,
         needed = kept.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         owners = nodes.join(needed, "node", "left_semi").select(F.col("id").alias(doc_id))
         found = with_likely_ids(docs.select(doc_id, text), owners, doc_id)
-        found = found.mapInArrow(sets, "node long, shingles array<long>").join(needed, "node", "left_semi")
-        found = stored(found.dropDuplicates(["node"]), "shingle-sets")
+        # Not stored: both joins below read the one shuffle that removes repeated sets.
+        found = found.mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"])
         both = kept.join(found.toDF("a", "a_set"), "a").join(found.toDF("b", "b_set"), "b")
         common = F.size(F.array_intersect("a_set", "b_set"))
         return both.where(common * (100 + percent) >= (F.size("a_set") + F.size("b_set")) * percent).select("a", "b")
