@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.llm.components import connected_components
-from isohyet.llm.tables import stored, text_table
+from isohyet.llm.tables import stored, stored_meanwhile, text_table
 from isohyet.llm.words import chunks, distinct_shingles, mixed, shingle_hashes, word_hashes
 
 SKETCH_BITS = 20
@@ -136,10 +136,10 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int, percent: int
 def with_likely_ids(docs: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
     """Rows of ``docs`` whose id is in the one-column table ``ids``, and a few more.
 
-    A bitmap of id hashes goes to the texts, so texts aren't shuffled to find them. It has 32
+    A bitmap of id hashes goes to the texts, so texts aren't shuffled to find them. It has 256
     bits an id, up to ``BITMAP_BITS``; beyond that, more rows than needed pass.
     """
-    bits = min(BITMAP_BITS, max(SLICES * 8, 1 << (ids.count() * 32).bit_length()))
+    bits = min(BITMAP_BITS, max(SLICES * 8, 1 << (ids.count() * 256).bit_length()))
     width = bits // SLICES
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,15 +221,16 @@ def near_duplicate_groups(
     shingle, the whole sequence. Rows that repeat an id are judged by their own text. Other
     columns of ``docs`` are not read.
     """
-    signed = stored(signatures(docs, doc_id, text, width, percent), "signatures")
     arrays = [f"order{k}" for k in range(ORDERS)]
-    # Each distinct set once, under the smallest id that has it.
-    nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("id"),
-        F.max("n_shingles").cast("int").alias("n"),
-        *[F.max(x).alias(x) for x in [*SKETCH, *arrays]],
-    )
-    nodes = stored(nodes.where("id is not null"), "nodes")
+    with stored_meanwhile(signatures(docs, doc_id, text, width, percent), "signatures") as signed:
+        rows = stored(signed.select("id", "n_shingles", "node"), "rows")
+        # Each distinct set once, under the smallest id that has it.
+        nodes = signed.where("node is not null").groupBy("node").agg(
+            F.min("id").alias("id"),
+            F.max("n_shingles").cast("int").alias("n"),
+            *[F.max(x).alias(x) for x in [*SKETCH, *arrays]],
+        )
+        nodes = stored(nodes.where("id is not null"), "nodes")
     posts = nodes.select("node", F.posexplode("order0").alias("place", "token"))
     shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("token")
     posts = posts.join(stored(shared, "shared-shingles"), "token").join(nodes.select("node", "n", *SKETCH), "node")
@@ -265,7 +266,7 @@ def near_duplicate_groups(
     members = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = members.groupBy("group").agg(F.min("id").alias("component_id"))
     labels = stored(members.join(least, "group").select("node", "component_id"), "groups")
-    return signed.join(labels, "node", "left").select(
+    return rows.join(labels, "node", "left").select(
         F.col("id").alias(doc_id), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 
