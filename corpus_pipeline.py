@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order. Each takes the session, the documents that its
 predecessor kept and the folder of the stored tables, and returns what goes on. The last
-returns pieces of sequences; all others return the columns of the documents.
+returns whole sequences of token ids; all others return the columns of the documents.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from isohyet.llm.decontamination import contaminated
 from isohyet.llm.labelled import in_fold
 from isohyet.llm.ngram_join import near_duplicate_groups
-from isohyet.llm.packing import pack_texts
+from isohyet.llm.packing import pack_texts, sequences
 from isohyet.llm.pseudonyms import pseudonymise
 from isohyet.llm.tables import stored, text_table
 from isohyet.llm.tokens import default_vocabulary, read_vocabulary
@@ -45,7 +45,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, key
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences."""
-    return pack_texts(docs, read_vocabulary(default_vocabulary()))
+    return sequences(pack_texts(docs, read_vocabulary(default_vocabulary())))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

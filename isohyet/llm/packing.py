@@ -86,12 +86,13 @@ def _placements(packed: list[tuple[dict[int, int], int]]) -> dict[int, np.ndarra
     return {k: np.array(v, dtype=np.int64) for k, v in rows.items()}
 
 
-def pack(pieces: DataFrame, key: list[str], capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, key: list[str], row: str, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
-    ``key`` names columns that tell pieces apart; pieces equal in all of them may trade
-    places. ``pieces`` is read more than once and should be a stored table. Pieces without a
-    length, or with one out of range, raise an error. Other columns pass through.
+    Pieces are dealt out by the columns ``key``; ``row`` names a column of whole numbers that
+    is different in each piece. Only these and the lengths are sorted, and all other columns, the
+    ids among them, join their places at the end. ``pieces`` is read more than once and must be
+    a stored table. Pieces without a length, or with one out of range, raise an error.
     """
     sizes = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     if any(x is None or not 0 < x <= capacity for x in sizes):
@@ -109,20 +110,17 @@ def pack(pieces: DataFrame, key: list[str], capacity: int = CAPACITY) -> DataFra
                 first, each, start, begin = table[np.searchsorted(table[:, 0], ranks[mine], side="right") - 1].T
                 nth, slot = np.divmod(ranks[mine] - first, each)
                 sequence[mine], offset[mine] = start + nth, begin + slot * length
-            names = batch.schema.names
-            kept = [batch[n] for n in names if n != "_rank"]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(sequence), pa.array(offset)], [n for n in names if n != "_rank"] + ["sequence_id", "offset"]
-            )
+            yield pa.RecordBatch.from_arrays([batch[row], pa.array(sequence), pa.array(offset)], [row, "sequence_id", "offset"])
 
     # Ranks count through small groups of each length, so copies of one text spread out.
     groups = 1 + sum(sizes.values()) // RANK_GROUP
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*key), F.lit(groups)))
+    grouped = pieces.select(row, "length", *key, F.pmod(F.xxhash64(*key), F.lit(groups)).alias("_group"))
     ranked = with_running_total(
-        grouped, ["length", "_group"], [F.col("_group")], [F.col(k) for k in key], F.lit(1), "_rank", apart=["length"]
-    ).drop("_group")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+        grouped, ["length", "_group"], [F.col("_group")], [F.col(k) for k in [*key, row]], F.lit(1), "_rank", apart=["length"]
+    )
+    places = ranked.select(row, "length", "_rank").mapInArrow(place, f"`{row}` long, sequence_id long, offset long")
+    # Stored, so that Spark knows its size when it chooses how to join.
+    return pieces.join(stored(places, "places"), row).select(*pieces.columns, "sequence_id", "offset")
 
 
 def token_pieces(
@@ -131,14 +129,13 @@ def token_pieces(
     capacity: int = CAPACITY,
     doc_id: str = "doc_id",
     text: str = "text",
-    with_ids: bool = False,
 ) -> DataFrame:
     """Tokenise whole texts and cut those of more than ``capacity`` ids.
 
     Returns per piece: ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before
-    it), ``length``, ``ids_crc32`` over the ids as little-endian 32-bit integers and, if asked
-    for, the ``ids``. Every text ends with an end id, so null and empty ones have one piece
-    of length 1. Other columns of ``docs`` are not read.
+    it), ``length``, ``ids_crc32`` over the ids as little-endian 32-bit integers, and the
+    ``ids``. Every text ends with an end id, so null and empty ones have one piece of length
+    1. Other columns of ``docs`` are not read.
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
 
@@ -153,29 +150,38 @@ def token_pieces(
             first = offsets[owner] + start
             crcs = [zlib.crc32(ids[a : a + n]) for a, n in zip(first, length, strict=True)]
             columns = [part[doc_id].take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length)]
-            columns.append(pa.array(crcs, pa.int64()))
-            names = [doc_id, "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                cuts = pa.array(np.append(first, len(ids)), pa.int32())
-                columns.append(pa.ListArray.from_arrays(cuts, pa.array(ids.view(np.int32))))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names)
+            cuts = pa.array(np.append(first, len(ids)), pa.int32())
+            columns += [pa.array(crcs, pa.int64()), pa.ListArray.from_arrays(cuts, pa.array(ids.view(np.int32)))]
+            yield pa.RecordBatch.from_arrays(columns, [doc_id, "piece", "start", "length", "ids_crc32", "ids"])
 
-    schema = f"`{doc_id}` {id_type}, piece int, start long, length long, ids_crc32 long"
-    return docs.select(doc_id, text).mapInArrow(cut, schema + (", ids array<int>" if with_ids else ""))
+    schema = f"`{doc_id}` {id_type}, piece int, start long, length long, ids_crc32 long, ids array<int>"
+    return docs.select(doc_id, text).mapInArrow(cut, schema)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces that carry ``ids`` into one row of token ids per sequence."""
-    placed = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(placed, lambda p: p["ids"])).alias("ids"))
+    """Join packed pieces into whole sequences, one row each.
+
+    Returns ``sequence_id``, its token ``ids``, and ``pieces``: in order, the ``offset`` of each
+    piece and all its other columns, which tell where a document starts and ends.
+    """
+    about = [c for c in packed.columns if c not in ("sequence_id", "offset", "ids")]
+    # Dealt out first, so that lists are built once and not merged from parts.
+    placed = packed.repartition("sequence_id").groupBy("sequence_id").agg(
+        F.array_sort(F.collect_list(F.struct("offset", *about, "ids"))).alias("placed")
+    )
+    return placed.select(
+        "sequence_id",
+        F.flatten("placed.ids").alias("ids"),
+        F.transform("placed", lambda p: F.struct(*[p[c].alias(c) for c in ["offset", *about]])).alias("pieces"),
+    )
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as pieces of sequences of at most 4096 tokens."""
+    """All documents as pieces, with their ids, of sequences of at most 4096 tokens."""
     return pack_texts(text_table(spark, tables_dir, "documents"), read_vocabulary(default_vocabulary()))
 
 
 def pack_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``token_pieces`` of ``docs``, packed."""
-    return pack(stored(token_pieces(docs, vocabulary, CAPACITY, doc_id, text), "pieces"), [doc_id, "piece", "ids_crc32"])
+    """``token_pieces`` of ``docs``, packed; ``sequences`` joins them."""
+    pieces = token_pieces(docs, vocabulary, CAPACITY, doc_id, text).withColumn("_row", F.monotonically_increasing_id())
+    return pack(stored(pieces, "pieces"), [doc_id, "piece", "ids_crc32"], "_row").drop("_row")

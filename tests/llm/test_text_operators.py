@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from isohyet.llm import decontamination, html_text, packing, pseudonyms, quality, toxicity, url_rules
 from isohyet.llm.components import connected_components
 from isohyet.llm.labelled import in_fold
@@ -66,6 +67,28 @@ def test_packing_places_every_piece_once(spark, vocabulary, whole_ids):
     assert packing.pack_texts(documents(spark, []), vocabulary).count() == 0
 
 
+def test_sequences_hold_every_text(spark, vocabulary, whole_ids):
+    texts = ODD + [" ".join(words_from(i, n)) for i, n in enumerate([3, 900, 1500, 20] * 4)] + ["same"] * 3
+    rows = packing.sequences(packing.pack_texts(documents(spark, texts), vocabulary)).collect()
+    parts = {}
+    for r in rows:
+        ends = [p.offset for p in r.pieces[1:]] + [len(r.ids)]
+        assert r.pieces[0].offset == 0 and len(r.ids) <= 4096
+        parts |= {(p.doc_id, p.piece): r.ids[p.offset : end] for p, end in zip(r.pieces, ends, strict=True)}
+    assert sum(len(r.ids) for r in rows) == sum(len(x) for x in parts.values())
+    for i, text in enumerate(texts):
+        assert sum((parts[k] for k in sorted(parts) if k[0] == i), []) == whole_ids(text).tolist()
+
+
+def test_pipeline_returns_the_tokens_of_its_documents(spark, sf001, whole_ids):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).limit(200)
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    name, last = corpus_pipeline.STAGES[-1]
+    rows = last(spark, spark.createDataFrame(docs.collect(), docs.schema), sf001).collect()
+    assert name == "packing"
+    assert sorted(t for r in rows for t in r.ids) == sorted(t for x in texts.values() for t in whole_ids(x).tolist())
+
+
 def test_fullest_combination_is_optimal():
     random = np.random.default_rng(3)
     for _ in range(60):
