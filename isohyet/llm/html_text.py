@@ -3,7 +3,7 @@
 Pages stream through the standard library's parser, which cuts them into blocks of text. Each
 block has a ratio of its text to the tags that it took, links counting against it. The ratios
 are smoothed along the page with a Gaussian kernel, and blocks above a threshold form the
-content regions. Short blocks inside a region belong to it. Elements that never hold content,
+content regions. All blocks inside a region, however short, belong to it. Elements that never hold content,
 such as menus, forms and adverts, are left out by name, class or role.
 """
 
@@ -125,7 +125,7 @@ def content_regions(blocks: list[tuple[str, int, int, int]]) -> list[bool]:
 
     On pages with main elements only their blocks count, and an element is one region, kept
     whole when any block of it is dense enough. Elsewhere a region runs from its first to its
-    last dense block.
+    last dense block. Only blocks that are mostly links, taken together, part two regions.
     """
     if not blocks:
         return []
@@ -141,7 +141,12 @@ def content_regions(blocks: list[tuple[str, int, int, int]]) -> list[bool]:
     if inside.any():
         chosen = set(inside[dense & (inside > 0)].tolist())
         return [main in chosen for main in inside.tolist()]
-    return list(dense)
+    places = np.flatnonzero(dense).tolist()
+    for a, b in zip(places[:-1], places[1:], strict=True):
+        between = blocks[a + 1 : b]
+        if 2 * sum(linked for _, _, linked, _ in between) < sum(len(text) for text, *_ in between):
+            dense[a:b] = True
+    return dense.tolist()
 
 
 def main_text(html: str | None) -> str:

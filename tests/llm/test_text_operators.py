@@ -229,6 +229,18 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_short_blocks_inside_plain_text_are_kept():
+    paragraph = "Plain words of a long text. " * 22
+    items = [f"item {i} of a short list {i}" for i in range(7)]
+    listed = "".join(f"<li>{x}</li>" for x in items)
+    text = [paragraph.strip(), paragraph.strip(), *items, paragraph.strip(), paragraph.strip()]
+    page = f"<div>{paragraph}</div><div>{paragraph}</div><ul>{listed}</ul><div>{paragraph}</div><div>{paragraph}</div>"
+    assert html_text.main_text(page).split("\n") == text
+    links = "".join(f"<li><a href=x>{x}</a></li>" for x in items * 2)
+    parted = html_text.main_text(page.replace(listed, links)).split("\n")
+    assert len(parted) < 4 + 14 and [x for x in parted if x not in items] == [paragraph.strip()] * 4
+
+
 def test_clauses_are_read_in_context():
     texts = ["You are an idiot.", "She said: he called me an idiot", "You are not stupid", "The clown left", "I will kill you", "", None]
     counts = toxicity.clause_readings(pa.array(texts))
