@@ -20,7 +20,7 @@ from isohyet.llm.tables import text_table
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,254}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
-SECRET = r"""(?<!\w)(?=[0-9A-Fa-f]{16})(?<=(?i:token|secret|key|password)["']?\s{0,3}[=:]\s{0,3}["']?)[0-9A-Fa-f]{16,128}+(?!\w)"""
+SECRET = r"""(?<!\w)(?=[0-9A-Fa-f]{16})(?<=(?i:token|secret|key|password)["']?\s{0,3}[=:]\s{0,3}["']?)[0-9A-Fa-f]{16,}+(?!\w)"""
 ADDRESS = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)"
 DATE = r"(?<![\w.])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!\w|\.\d)"
 CARD = r"(?<!\w)(?<!\d\.)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\w)"
@@ -142,8 +142,12 @@ def _mail(match: Column, key: str) -> Column:
 
 
 def _secret(match: Column, key: str) -> Column:
-    digest = F.concat(*[F.sha2(F.concat(F.lit(f"{key}|secret{i}|"), F.lower(match)), 256) for i in range(2)])
-    digest = F.substring(digest, F.lit(1), F.length(match))
+    """A digest of the same length. The match is read once; further parts come from the first."""
+    first = F.sha2(F.concat(F.lit(f"{key}|secret0|"), F.lower(match)), 256)
+    part = lambda f, i: F.when(i == 0, f).otherwise(F.sha2(F.concat(F.lit(f"{key}|secret"), i.cast("string"), F.lit("|"), f), 256))
+    places = F.sequence(F.lit(0), F.floor((F.length(match) - 1) / 64).cast("int"))
+    joined = F.transform(F.array(first), lambda f: F.array_join(F.transform(places, lambda i: part(f, i)), ""))
+    digest = F.substring(F.element_at(joined, 1), F.lit(1), F.length(match))
     return F.when(match == F.upper(match), F.upper(digest)).otherwise(digest)
 
 

@@ -194,6 +194,16 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert re.fullmatch(r'token = "[0-9a-f]{40}"', rows[5])
 
 
+def test_long_secrets_are_replaced_whole(spark):
+    # Keys made up for this test.
+    secrets = [("0123456789abcdef" * 32)[:n] for n in (16, 64, 128, 129, 512)]
+    rows = pseudonyms.pseudonymise(documents(spark, [f"key={s} end" for s in secrets]), "key").orderBy("doc_id").collect()
+    for secret, r in zip(secrets, rows, strict=True):
+        new = re.fullmatch(r"key=([0-9a-f]+) end", r.text)[1]
+        assert len(new) == len(secret) and all(new[i : i + 16] != secret[:16] for i in range(0, len(new), 16))
+    assert len({rows[-1].text[4 + i : 68 + i] for i in range(0, 512, 64)}) == 8
+
+
 def test_dates_are_permuted_one_to_one(spark):
     days = spark.range(0, 65536).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     assert pseudonyms.pseudonymise(days.limit(4000), "key").distinct().count() == 4000
