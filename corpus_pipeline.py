@@ -27,14 +27,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows equal in id and text count as one document, of which one row stays. A document without
+    an id stays only if no other of its group has one.
+    """
+    keyed = _keyed(docs)
+    groups = near_duplicate_groups(keyed, "_key").groupBy("_key")
+    marks = groups.agg(F.count(F.lit(1)).alias("n"), F.max(F.col("_key") != F.col("component_id")).alias("dropped"))
+    # Stored first, so that Spark knows its size when it chooses how to join.
+    marks = stored(marks.where("n > 1 or dropped"), "dropped")
+    kept, repeated = keyed.join(marks, "_key", "left_anti"), marks.where("not dropped")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+    return kept.select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item's text."""
-    return _without(docs, contaminated(docs, text_table(spark, sf_dir, "benchmark")))
+    keyed = _keyed(docs)
+    leaks = contaminated(keyed, text_table(spark, sf_dir, "benchmark"), "_key")
+    return keyed.join(stored(leaks.select("_key").distinct(), "dropped"), "_key", "left_anti").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, key: str = "example key") -> DataFrame:
@@ -48,10 +61,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return sequences(pack_texts(docs, read_vocabulary(default_vocabulary())))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` isn't in ``dropped``."""
-    # Stored first, so that Spark knows its size when it chooses how to join.
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, which tells apart texts that share an id or have none, and sorts by id."""
+    parts = F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")
+    return docs.withColumn("_key", F.struct(*parts))
 
 
 STAGES = [

@@ -89,6 +89,18 @@ def test_pipeline_returns_the_tokens_of_its_documents(spark, sf001, whole_ids):
     assert sorted(t for r in rows for t in r.ids) == sorted(t for x in texts.values() for t in whole_ids(x).tolist())
 
 
+def test_pipeline_judges_rows_with_repeated_and_missing_ids(spark, scratch):
+    a, b, c, item = (" ".join(words_from(k, 60)) for k in (20, 21, 22, 23))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, f"{item} end"), (None, a), (None, c), (None, c), (4, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    found = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert found(kept) == sorted([(1, a), (3, b), (3, f"{item} end"), (None, c), (4, None), (5, None)], key=str)
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert found(clean) == sorted([r for r in rows if r != (3, f"{item} end")], key=str)
+
+
 def test_fullest_combination_is_optimal():
     random = np.random.default_rng(3)
     for _ in range(60):
