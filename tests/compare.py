@@ -9,22 +9,12 @@ from collections import Counter
 
 import duckdb
 
-TABLES = [
-    "bronze_forecasts",
-    "bronze_legacy",
-    "api_responses",
-    "location_configs",
-    "city_labels",
-    "dashboard_requests",
-]
-
-
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(tables_dir)):
+        path = os.path.join(tables_dir, file)
+        con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
