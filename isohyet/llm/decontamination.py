@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from isohyet.llm.tables import text_table
 from isohyet.llm.words import chunks, shingle_hashes, word_hashes
+from isohyet.llm.workers import map_arrow
 
 SEED = 5
 COVERAGE = 0.6
@@ -131,7 +132,7 @@ def contaminated(
     for block in range(blocks):
         rows = items.where(F.col("_block") == block).select(item_id, item_text).collect()
         shared = docs.sparkSession.sparkContext.broadcast(([r[0] for r in rows], [r[1] for r in rows]))
-        part = docs.select(doc_id, text).mapInArrow(_search(shared, doc_id, text, item_id, item_type, coverage), schema)
+        part = map_arrow(docs.select(doc_id, text), _search(shared, doc_id, text, item_id, item_type, coverage), schema)
         found = part if found is None else found.union(part)
     return found
 

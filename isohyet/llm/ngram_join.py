@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from isohyet.llm.components import connected_components
 from isohyet.llm.tables import stored, stored_meanwhile, text_table
 from isohyet.llm.words import chunks, distinct_shingles, mixed, shingle_hashes, word_hashes
+from isohyet.llm.workers import map_arrow
 
 SKETCH_BITS = 20
 SLICES = 64
@@ -66,7 +67,7 @@ def shingle_frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
         )
 
     schema = "slice long, counts binary"
-    parts = docs.select(text).mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
+    parts = map_arrow(map_arrow(docs.select(text), count, schema).repartition("slice"), add, schema).collect()
     sums = {row["slice"]: np.frombuffer(row["counts"], dtype=np.int64) for row in parts}
     empty = np.zeros((1 << SKETCH_BITS) // SLICES, dtype=np.int64)
     return np.concatenate([sums.get(k, empty) for k in range(SLICES)])
@@ -130,7 +131,7 @@ def signatures(docs: DataFrame, doc_id: str, text: str, width: int, percent: int
     id_type = docs.schema[doc_id].dataType.simpleString()
     arrays = ", ".join(f"{name} array<{'int' if k else 'long'}>" for k, name in enumerate(names))
     sketch = ", ".join(f"{name} long" for name in SKETCH)
-    return docs.select(doc_id, text).mapInArrow(sign, f"id {id_type}, n_shingles long, node long, {sketch}, {arrays}")
+    return map_arrow(docs.select(doc_id, text), sign, f"id {id_type}, n_shingles long, node long, {sketch}, {arrays}")
 
 
 def with_likely_ids(docs: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
@@ -154,7 +155,7 @@ def with_likely_ids(docs: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
 
     place = F.pmod(F.xxhash64(doc_id), F.lit(bits))
     places = ids.select(place.alias("place"), F.floor(place / width).alias("slice")).repartition("slice").select("place")
-    found = {r["slice"]: r["bits"] for r in places.mapInArrow(fill, "slice long, bits binary").collect()}
+    found = {r["slice"]: r["bits"] for r in map_arrow(places, fill, "slice long, bits binary").collect()}
     whole = b"".join(found.get(k, bytes(width // 8)) for k in range(SLICES))
     bitmap = docs.sparkSession.sparkContext.broadcast(whole)
 
@@ -165,7 +166,7 @@ def with_likely_ids(docs: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
             hit = known[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1
             yield batch.drop_columns(["_place"]).filter(pa.array(hit.astype(bool)))
 
-    return docs.withColumn("_place", place).mapInArrow(keep, docs.schema)
+    return map_arrow(docs.withColumn("_place", place), keep, docs.schema)
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -201,7 +202,7 @@ def _verifier(docs: DataFrame, doc_id: str, text: str, width: int, percent: int,
         owners = nodes.join(needed, "node", "left_semi").select(F.col("id").alias(doc_id))
         found = with_likely_ids(docs.select(doc_id, text), owners, doc_id)
         # Not stored: both joins below read the one shuffle that removes repeated sets.
-        found = found.mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"])
+        found = map_arrow(found, sets, "node long, shingles array<long>").dropDuplicates(["node"])
         both = kept.join(found.toDF("a", "a_set"), "a").join(found.toDF("b", "b_set"), "b")
         common = F.size(F.array_intersect("a_set", "b_set"))
         return both.where(common * (100 + percent) >= (F.size("a_set") + F.size("b_set")) * percent).select("a", "b")

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.frames import with_running_total
 from isohyet.llm.tables import stored, text_table
-from isohyet.llm.tokens import default_vocabulary, encoded_texts, read_vocabulary
+from isohyet.llm.tokens import default_vocabulary, encoded_texts, encoder_name, read_vocabulary
+from isohyet.llm.workers import map_arrow
 
 CAPACITY = 4096
 RANK_GROUP = 500
@@ -118,7 +119,7 @@ def pack(pieces: DataFrame, key: list[str], row: str, capacity: int = CAPACITY)
     ranked = with_running_total(
         grouped, ["length", "_group"], [F.col("_group")], [F.col(k) for k in [*key, row]], F.lit(1), "_rank", apart=["length"]
     )
-    places = ranked.select(row, "length", "_rank").mapInArrow(place, f"`{row}` long, sequence_id long, offset long")
+    places = map_arrow(ranked.select(row, "length", "_rank"), place, f"`{row}` long, sequence_id long, offset long")
     # Stored, so that Spark knows its size when it chooses how to join.
     return pieces.join(stored(places, "places"), row).select(*pieces.columns, "sequence_id", "offset")
 
@@ -155,7 +156,7 @@ def token_pieces(
             yield pa.RecordBatch.from_arrays(columns, [doc_id, "piece", "start", "length", "ids_crc32", "ids"])
 
     schema = f"`{doc_id}` {id_type}, piece int, start long, length long, ids_crc32 long, ids array<int>"
-    return docs.select(doc_id, text).mapInArrow(cut, schema)
+    return map_arrow(docs.select(doc_id, text), cut, schema, keeps=encoder_name(vocabulary))
 
 
 def sequences(packed: DataFrame) -> DataFrame:

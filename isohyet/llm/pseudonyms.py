@@ -13,13 +13,17 @@ rewritten, and texts without any are passed through.
 
 from __future__ import annotations
 
+import secrets
+from calendar import isleap, monthrange
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.llm.tables import text_table
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,254}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 SECRET = r"""(?<!\w)(?=[0-9A-Fa-f]{16})(?<=(?i:token|secret|key|password)["']?\s{0,3}[=:]\s{0,3}["']?)[0-9A-Fa-f]{16,}+(?!\w)"""
 ADDRESS = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)"
 DATE = r"(?<![\w.])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!\w|\.\d)"
@@ -34,6 +38,12 @@ HINT = "[0-9@]|[A-Fa-f]{16}"
 
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
+YEARS = 180
+# MM/dd of all days after the 12th but 29 February: read as dd/MM they would be no dates.
+LATE_DAYS = [f"{month:02}/{day:02}" for month in range(1, 13) for day in range(13, monthrange(2001, month)[1] + 1)]
+LEAP_YEARS = [year for year in range(1900, 1900 + YEARS) if isleap(year)]
+# Area numbers of social security numbers.
+AREAS = [f"{area:03}" for area in range(1, 900) if area != 666]
 
 
 def _feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str, use: str) -> Column:
@@ -122,8 +132,26 @@ def _address(match: Column, key: str) -> Column:
     return F.element_at(shown, 1)
 
 
+def _place(values: list[str], value: Column) -> Column:
+    """Where ``value`` stands in ``values``, from 0; null if it isn't there."""
+    return F.nullif(F.array_position(F.array(*[F.lit(v) for v in values]), value), F.lit(0)) - 1
+
+
+def _once(mixed: Column, shown: Callable[[Column], Column]) -> Column:
+    """``shown(mixed)`` with a single evaluation of ``mixed``."""
+    return F.element_at(F.transform(F.array(mixed), shown), 1)
+
+
+def _value_at(values: list[str], i: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), i.cast("int") + 1)
+
+
 def _date(match: Column, key: str) -> Column:
-    """Another day of the 65,536 from 1900 on; other and impossible dates stay."""
+    """Another date in the same form, of the years from 1900 on; later, earlier and impossible ones stay.
+
+    Dates with slashes are read with the day first where that is possible. Those with the month
+    first are permuted among themselves, so no two dates of one form ever meet.
+    """
 
     def moved(form: str) -> Column:
         day = F.datediff(F.try_to_date(match, form), F.lit(FIRST_DAY).cast("date"))
@@ -131,9 +159,29 @@ def _date(match: Column, key: str) -> Column:
         other = F.date_add(F.lit(FIRST_DAY).cast("date"), (mixed["l"] * 256 + mixed["r"]).cast("int"))
         return F.when(day.between(0, 65535), F.date_format(other, form))
 
+    year = F.substring(match, 7, 4)
+    late, since = _place(LATE_DAYS, F.substring(match, 1, 5)), year.cast("int") - 1900
+    mixed = _feistel(late, since, F.lit(len(LATE_DAYS)), F.lit(YEARS), key, "late date")
+    shown = lambda m: F.concat(_value_at(LATE_DAYS, m["l"]), F.lit("/"), (m["r"] + 1900).cast("string"))
+    month_first = F.when(late.isNotNull() & since.between(0, YEARS - 1), _once(mixed, shown))
+    leap = _place([str(y) for y in LEAP_YEARS], year)
+    mixed = _feistel(F.lit(0), leap, F.lit(1), F.lit(len(LEAP_YEARS)), key, "leap day")
+    shown = lambda m: F.concat(F.lit("02/29/"), _value_at([str(y) for y in LEAP_YEARS], m["r"]))
+    leap_day = F.when(match.startswith("02/29/") & leap.isNotNull(), _once(mixed, shown))
+
     forms = F.when(match.contains("-"), moved("yyyy-MM-dd"))
     forms = forms.when(match.contains("."), moved("dd.MM.yyyy"))
-    return F.coalesce(forms.otherwise(F.coalesce(moved("dd/MM/yyyy"), moved("MM/dd/yyyy"))), match)
+    return F.coalesce(forms.otherwise(F.coalesce(moved("dd/MM/yyyy"), month_first, leap_day)), match)
+
+
+def _social(match: Column, key: str) -> Column:
+    """Another number with a valid area, group and serial number."""
+    parts = F.split(match, "-")
+    rest = (parts[1].cast("long") - 1) * 9999 + parts[2].cast("long") - 1
+    mixed = _feistel(_place(AREAS, parts[0]), rest, F.lit(len(AREAS)), F.lit(99 * 9999), key, "social")
+    number = lambda n, width: F.lpad((n + 1).cast("string"), width, "0")
+    shown = lambda m: F.concat_ws("-", _value_at(AREAS, m["l"]), number(F.floor(m["r"] / 9999), 2), number(m["r"] % 9999, 4))
+    return _once(mixed, shown)
 
 
 def _mail(match: Column, key: str) -> Column:
@@ -160,7 +208,7 @@ def pseudonymised(text: Column, key: str) -> Column:
             F.when(match.contains("@"), _mail(match, key))
             .when(match.rlike(whole(ADDRESS)), _address(match, key))
             .when(match.rlike(whole(DATE)), _date(match, key))
-            .when(match.rlike(whole(SOCIAL)), _refilled(match, _permuted_digits(_digits(match), key, "social")))
+            .when(match.rlike(whole(SOCIAL)), _social(match, key))
             .when(match.rlike(whole(PHONE)), _phone(match, key))
             # What is left of 16 digits and more may be a card or a secret in digits only.
             .when(match.rlike(whole(CARD)), _card(match, key))
@@ -180,8 +228,17 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return docs.withColumn(text, pseudonymised(F.col(text), key))
 
 
-def document_pseudonyms(spark: SparkSession, tables_dir: str, key: str = "example key") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The key in the session's setting ``spark.isohyet.pseudonymKey``, or else a new random one.
+
+    With a random key, values stay linked within one run, and nobody can undo them afterwards.
+    """
+    return spark.conf.get("spark.isohyet.pseudonymKey", None) or secrets.token_hex(32)
+
+
+def document_pseudonyms(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """Every document's text with pseudonyms, and whether any value was replaced."""
+    key = key or session_key(spark)
     docs = text_table(spark, tables_dir, "documents").select("doc_id", F.col("text").alias("before"))
     changed = docs.withColumn("text", pseudonymised(F.col("before"), key))
     return changed.select("doc_id", "text", (~F.col("text").eqNullSafe(F.col("before"))).alias("changed"))

@@ -31,6 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from isohyet.llm.tables import stored, text_table
 from isohyet.llm.terms import LETTERS_AND_DIGITS, split_terms
 from isohyet.llm.words import chunks
+from isohyet.llm.workers import map_arrow
 
 BEST = 10
 SEGMENT_BYTES = 16 << 20
@@ -163,7 +164,7 @@ def _index(docs: DataFrame, vocabulary: list[str], doc_id: str, text: str) -> Da
                 columns += [pa.array([x.astype(np.int32)], pa.list_(pa.int32())) for x in (sizes, listed, lengths, places, counts)]
                 yield pa.RecordBatch.from_arrays(columns, ["ids", "sizes", "terms", "lengths", "places", "counts"])
 
-    return docs.select(doc_id, text).mapInArrow(lists, f"ids array<{id_type.simpleString()}>, {SEGMENT}")
+    return map_arrow(docs.select(doc_id, text), lists, f"ids array<{id_type.simpleString()}>, {SEGMENT}")
 
 
 def _blocks(queries: DataFrame) -> Iterator[list[Row]]:
@@ -219,7 +220,7 @@ def ranked_search(
             weights[term] = weight(documents, holding)
         shared = spark.sparkContext.broadcast(([r["query"] for r in block], items, weights, documents, length))
         search = _search(shared, best, [query_id, doc_id], [to_arrow_type(t) for t in types])
-        found = found.union(stored(segments.mapInArrow(search, schema), "search-results"))
+        found = found.union(stored(map_arrow(segments, search, schema), "search-results"))
         shared.unpersist()
     order = Window.partitionBy("number", query_id).orderBy(F.desc("score"), F.col(doc_id).asc_nulls_last())
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)

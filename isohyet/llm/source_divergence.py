@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from isohyet.llm.tables import stored, text_table
 from isohyet.llm.terms import ONLY_LETTERS, split_terms
 from isohyet.llm.words import chunks
+from isohyet.llm.workers import map_arrow
 
 BLOCK_BYTES = 64 << 20
 MIN_DOCUMENTS = 30
@@ -188,9 +189,9 @@ def _share(count: Column, total: Column) -> Column:
 def term_frequencies(docs: DataFrame, lang: str, source: str, text: str) -> tuple[DataFrame, DataFrame]:
     """Each (lang, source) that occurs, and per (lang, term) its documents and counts by source."""
     named = docs.select(F.col(lang).alias("lang"), F.col(source).alias("source"), F.col(text).alias("text"))
-    runs = stored(named.mapInArrow(_runs, RUN), "term-runs")
+    runs = stored(map_arrow(named, _runs, RUN), "term-runs")
     sharded = runs.where("term is not null").repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
-    return runs.where("term is null").select("lang", "source").distinct(), sharded.mapInArrow(_merged, FREQUENCIES)
+    return runs.where("term is null").select("lang", "source").distinct(), map_arrow(sharded, _merged, FREQUENCIES)
 
 
 def source_divergence(
@@ -224,7 +225,7 @@ def source_divergence(
     everyone = F.array_sort(F.collect_list(F.struct("source", "total")))
     langs = sized.groupBy("lang").agg(everyone.alias("s")).select("lang", F.col("s.source").alias("all"), F.col("s.total").alias("totals"))
     moved = kept.select("lang", "sources", "counts").join(langs, "lang")
-    moved = moved.mapInArrow(_corrections, "lang string, source string, item string, moved long")
+    moved = map_arrow(moved, _corrections, "lang string, source string, item string, moved long")
     moved = moved.groupBy(F.col("lang"), F.col("source").alias("first"), F.col("item").alias("second")).agg(F.sum("moved").alias("moved"))
     absent = F.when(F.col("v") > 0, _share(F.lit(0), F.col("total"))).otherwise(0)
     ends = sized.select("lang", "source", "v", absent.alias("absent"))

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import os
 import re
-import sys
+import zlib
 from collections.abc import Iterator
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from isohyet.llm.words import chunks
+from isohyet.llm.workers import kept_in_process
 
 END_ID = 1
 # Lower-case words of these characters have one form only, and split as PIECE does.
@@ -103,19 +103,16 @@ class WordEncoder:
         return ids, np.concatenate([[0], places[ends]])
 
 
-def process_encoder(vocabulary: str) -> WordEncoder:
-    """This Python process's encoder, kept with its known words from one task to the next."""
-    kept = sys.modules.setdefault("_word_encoders", ModuleType("_word_encoders")).__dict__
-    if kept.get("vocabulary") != vocabulary:
-        kept.update(vocabulary=vocabulary, encoder=WordEncoder(vocabulary))
-    return kept["encoder"]
+def encoder_name(vocabulary: str) -> str:
+    """The name under which a Python process keeps the encoder for ``vocabulary`` and its known words."""
+    return f"encoder {zlib.crc32(vocabulary.encode())}"
 
 
 def encoded_texts(
     batches: Iterator[pa.RecordBatch], vocabulary: str, text: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Runs of rows with the ids and offsets of their texts."""
-    encoder = process_encoder(vocabulary)
+    encoder = kept_in_process(encoder_name(vocabulary), lambda: WordEncoder(vocabulary))
     for batch in batches:
         for part in chunks(batch, text, 8 << 20):
             yield part, *encoder.encode(part[text])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from isohyet.llm.labelled import in_fold, labelled_sample
 from isohyet.llm.tables import text_table
 from isohyet.llm.words import chunks, split_words
+from isohyet.llm.workers import map_arrow
 
 # Symbols of the lexicon: insult, threat, target, negation, reported speech.
 LEXICON = {
@@ -136,7 +137,7 @@ def learned_insults(sample: DataFrame) -> list[str]:
     rate = sample.agg(F.avg("label")).first()[0]
     if not rate or rate == 1:
         return []
-    counts = sample.mapInArrow(count, "word string, texts long, toxic long").where("length(word) > 2")
+    counts = map_arrow(sample, count, "word string, texts long, toxic long").where("length(word) > 2")
     counts = counts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     share = F.col("toxic") / F.col("texts")
     other = F.when(share < 1, (F.col("texts") - F.col("toxic")) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
@@ -221,7 +222,7 @@ def fit_toxicity(
                 counts = pa.array(clause_readings(part["text"], insults).tolist(), pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([counts, part["label"]], ["counts", "label"])
 
-    rows = sample.mapInArrow(read, "counts array<double>, label int").collect()
+    rows = map_arrow(sample, read, "counts array<double>, label int").collect()
     counts = np.array([r["counts"] for r in rows]).reshape(len(rows), len(READINGS))
     return ToxicityModel(insults, *fit_weights(counts, np.array([r["label"] for r in rows])))
 
@@ -239,7 +240,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id
                 yield pa.RecordBatch.from_arrays([part[doc_id], pa.array(model.scores(part[text]))], [doc_id, "score"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(score, f"`{doc_id}` {id_type}, score double")
+    return map_arrow(docs.select(doc_id, text), score, f"`{doc_id}` {id_type}, score double")
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", limit: float = 0.5) -> DataFrame:
@@ -250,7 +251,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", lim
             for part in chunks(batch, text):
                 yield part.filter(pa.array(model.scores(part[text]) < limit))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_arrow(docs, keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each text operator on small made-up rows with odd cases, against plain Python."""
 
+import hashlib
 import os
 import re
 import zlib
@@ -216,9 +217,44 @@ def test_long_secrets_are_replaced_whole(spark):
     assert len({rows[-1].text[4 + i : 68 + i] for i in range(0, 512, 64)}) == 8
 
 
-def test_dates_are_permuted_one_to_one(spark):
-    days = spark.range(0, 65536).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
-    assert pseudonyms.pseudonymise(days.limit(4000), "key").distinct().count() == 4000
+def test_dates_and_numbers_are_permuted_one_to_one(spark):
+    days = [str(d.date()) for d in pd.date_range("1900-01-01", "2079-06-06", freq="3D")]
+    forms = [lambda y, m, d: f"{y}-{m}-{d}", lambda y, m, d: f"{d}.{m}.{y}", lambda y, m, d: f"{d}/{m}/{y}", lambda y, m, d: f"{m}/{d}/{y}"]
+    dates = {f(*day.split("-")) for day in [*days, "2000-02-29", "2004-02-29", "2079-12-31"] for f in forms}
+    areas = {f"{a:03}-{g:02}-{s:04}" for a in (1, 665, 667, 899) for g in (1, 50, 99) for s in (1, 77, 9999)}
+    values = sorted(dates | areas)
+    rows = pseudonyms.pseudonymise(documents(spark, values), "key").orderBy("doc_id").collect()
+    new = [r.text for r in rows]
+    assert len(set(new)) == len(values)
+    shape = lambda text: re.sub(r"\d", "0", text)
+    assert [shape(v) for v in new] == [shape(v) for v in values]
+    for value, old in zip(new, values, strict=True):
+        if old in areas:
+            area, group, serial = map(int, value.split("-"))
+            assert 0 < area < 900 and area != 666 and group and serial
+        else:
+            assert any(pd.notna(pd.to_datetime(value, format=f, errors="coerce")) for f in ("%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y", "%m/%d/%Y"))
+
+
+def test_permutation_can_be_undone(spark):
+    sizes = (7, 90)
+    pairs = spark.range(7 * 90).select((F.col("id") % 7).alias("l"), F.floor(F.col("id") / 7).alias("r"))
+    mixed = pseudonyms._feistel(F.col("l"), F.col("r"), *map(F.lit, sizes), "key", "use")
+    for row in pairs.withColumn("m", mixed).collect():
+        halves = [row.m.l, row.m.r]
+        for turn in reversed(range(pseudonyms.ROUNDS)):
+            side = turn % 2
+            digest = hashlib.sha256(f"key|use|{turn}|{halves[1 - side]}".encode()).hexdigest()[:12]
+            halves[side] = (halves[side] - int(digest, 16)) % sizes[side]
+        assert halves == [row.l, row.r]
+
+
+def test_very_long_values_are_replaced(spark):
+    texts = ["to a@b" + ".c" * 200_000 + " end", "to " + "x" * 5_000 + "@mail.example end", "1" * 300_000, "." * 300_000 + "@", "+1 " * 100_000]
+    rows = pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()
+    assert all(re.fullmatch(r"to u\w{12}@d\w{8}\.invalid end", r.text) for r in rows[:2])
+    assert rows[3].text == texts[3]
+    assert pseudonyms.pseudonymise(documents(spark, []), "key").count() == 0
 
 
 def test_url_rules(spark):
