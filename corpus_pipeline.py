@@ -14,7 +14,7 @@ from isohyet.llm.decontamination import contaminated
 from isohyet.llm.labelled import in_fold
 from isohyet.llm.ngram_join import near_duplicate_groups
 from isohyet.llm.packing import pack_texts, sequences
-from isohyet.llm.pseudonyms import pseudonymise
+from isohyet.llm.pseudonyms import pseudonymise, session_key
 from isohyet.llm.tables import stored, text_table
 from isohyet.llm.tokens import default_vocabulary, read_vocabulary
 from isohyet.llm.toxicity import fit_toxicity, without_toxic
@@ -50,9 +50,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keyed.join(stored(leaks.select("_key").distinct(), "dropped"), "_key", "left_anti").select(*docs.columns)
 
 
-def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, key: str = "example key") -> DataFrame:
-    """Put keyed pseudonyms in place of personal values."""
-    replaced = pseudonymise(docs, key)
+def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Put keyed pseudonyms in place of personal values, and count characters anew where they are counted.
+
+    ``session_key`` tells where the key comes from.
+    """
+    replaced = pseudonymise(docs, session_key(spark))
+    if "n_chars" not in docs.columns:
+        return replaced
     return replaced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
