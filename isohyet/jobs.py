@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isohyet.operators import analytics, ingest, labels, layers, locations, quality, selections, versions
+from isohyet.operators import analytics, ingest, irrigation, labels, layers, locations, quality, selections, versions
 from isohyet.plans.build import build_layers, stored_layers
 from isohyet.plans.storage import work_root
 from isohyet.sources.tables import read_bronze, read_labels, read_requests, read_table
@@ -27,6 +27,11 @@ def silver_hourly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.silver_hourly_history(read_bronze(spark, tables_dir))
 
 
+def extra_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly values of requested variables that the layers leave out."""
+    return layers.extra_hourly_series(read_bronze(spark, tables_dir))
+
+
 def ingestion_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.ingestion_runs(read_bronze(spark, tables_dir))
 
@@ -66,7 +71,11 @@ def daily_version_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return versions.forecast_revisions(layers.silver_hourly_history(read_bronze(spark, tables_dir)))
+    return versions.forecast_revisions(read_bronze(spark, tables_dir))
+
+
+def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.forecast_skill(layers.gold_daily_history(read_bronze(spark, tables_dir)))
 
 
 def forecast_lead_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,11 +85,11 @@ def forecast_lead_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- analytics --------------------------------------------------------------------------
 
 def day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.day_completeness(layers.silver_hourly_history(read_bronze(spark, tables_dir)))
+    return analytics.day_completeness(read_bronze(spark, tables_dir))
 
 
 def hourly_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.hourly_gaps(layers.silver_hourly_history(read_bronze(spark, tables_dir)))
+    return analytics.hourly_gaps(read_bronze(spark, tables_dir))
 
 
 def monthly_city_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,7 +155,7 @@ def city_label_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- quality ----------------------------------------------------------------------------
 
 def duplicate_history_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_history_hours(layers.silver_hourly_history(read_bronze(spark, tables_dir)))
+    return quality.duplicate_history_hours(read_bronze(spark, tables_dir))
 
 
 def duplicate_current_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,6 +182,16 @@ def quality_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_tests(stored_layers(spark, root))
 
 
+# --- irrigation -------------------------------------------------------------------------
+
+def water_deficit_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return irrigation.water_deficit_spells(daily_latest_version(spark, tables_dir))
+
+
+def irrigation_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return irrigation.irrigation_alerts(layers.gold_daily_history(read_bronze(spark, tables_dir)))
+
+
 # --- dashboard selections ---------------------------------------------------------------
 
 def request_daily_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,6 +242,16 @@ def city_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selections.city_cards(request_daily_views(spark, tables_dir), read_requests(spark, tables_dir))
 
 
+def dashboard_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline figures of each selection as display text."""
+    return selections.dashboard_headlines(overview_kpis(spark, tables_dir), request_hourly_views(spark, tables_dir))
+
+
+def dashboard_as_shown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each selection showed when it was made, beside the newest figures."""
+    return selections.dashboard_as_shown(read_bronze(spark, tables_dir), read_requests(spark, tables_dir))
+
+
 def city_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selections.city_ranking(city_period_summary(spark, tables_dir), read_requests(spark, tables_dir))
 
@@ -265,6 +294,11 @@ def location_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fetch_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days on which a configured city wasn't fetched."""
+    return locations.fetch_outages(read_table(spark, tables_dir, "location_configs"), read_bronze(spark, tables_dir))
+
+
 # --- ingest -----------------------------------------------------------------------------
 
 def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,6 +312,11 @@ def daily_ingest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ingest_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest daily figures that landed responses would add or replace."""
+    return ingest.ingest_impact(daily_ingest_rows(spark, tables_dir), read_bronze(spark, tables_dir))
+
+
 def backfilled_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legacy bronze rows with UTC instants (computed, not written)."""
     return ingest.backfilled_timestamps(read_table(spark, tables_dir, "bronze_legacy"))

@@ -18,7 +18,9 @@ from isohyet.operators.layers import (
     GOLD_DAILY_CURRENT_SQL,
     INGESTION_RUNS_SQL,
     SILVER_HOURLY_HISTORY_SQL,
+    distinct_hours,
     exact_mean,
+    run_hours,
 )
 from isohyet.operators.versions import DAILY_LATEST_VERSION_SQL, HOURLY_LATEST_VERSION_SQL
 from isohyet.schemas import DISPLAY_ZONE, SUM_TYPE
@@ -26,40 +28,41 @@ from isohyet.schemas import DISPLAY_ZONE, SUM_TYPE
 HOUR_MICROS = 3_600_000_000
 
 
-def day_completeness(silver_history: DataFrame) -> DataFrame:
+def day_completeness(bronze: DataFrame) -> DataFrame:
     """Per run and local day: hours listed, distinct hours, temperatures present, 24-hour completeness."""
     return (
-        silver_history.where(F.col("record_time").isNotNull())
+        distinct_hours(bronze)
         .groupBy("bronze_record_id", "city", F.to_date("record_time").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("hours"),
-            F.countDistinct("record_time").alias("distinct_hours"),
+            F.count_if("first").alias("distinct_hours"),
             F.count("temperature_2m").alias("temperatures"),
         )
         .withColumn("complete", F.col("distinct_hours") == 24)
     )
 
 
-def hourly_gaps(silver_history: DataFrame) -> DataFrame:
-    """Missing stretches inside each run's hour list: consecutive distinct hours more than 1 h apart."""
-    hours = (
-        silver_history.where(F.col("record_time").isNotNull())
-        .select("bronze_record_id", "city", "record_time")
-        .distinct()
+def hourly_gaps(bronze: DataFrame) -> DataFrame:
+    """Missing stretches inside each run's hour list: consecutive distinct hours more than 1 h apart.
+
+    A list is compared within its own row, so nothing is shuffled.
+    """
+    known = F.array_sort(F.array_distinct(F.filter("hours", lambda hour: hour.isNotNull())))
+    ordered = run_hours(bronze).select("bronze_record_id", "city", known.alias("known"))
+    later = F.slice("known", F.lit(2), F.greatest(F.size("known") - 1, F.lit(0)))
+    micros = lambda start, end: F.timestamp_diff("MICROSECOND", start, end)
+    gaps = F.filter(
+        F.zip_with("known", later, lambda start, end: F.struct(start.alias("start"), end.alias("end"))),
+        lambda gap: micros(gap["start"], gap["end"]) > HOUR_MICROS,
     )
-    run_order = Window.partitionBy("bronze_record_id").orderBy("record_time")
-    gap_micros = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end"))
-    return (
-        hours.select(
-            "bronze_record_id",
-            "city",
-            F.col("record_time").alias("gap_start"),
-            F.lead("record_time").over(run_order).alias("gap_end"),
-        )
-        .where(F.col("gap_end").isNotNull())
-        .where(gap_micros > HOUR_MICROS)
+    found = ordered.select("bronze_record_id", "city", F.explode_outer(gaps).alias("gap")).where(F.col("gap").isNotNull())
+    return found.select(
+        "bronze_record_id",
+        "city",
+        F.col("gap.start").alias("gap_start"),
+        F.col("gap.end").alias("gap_end"),
         # whole hours strictly between the two readings
-        .withColumn("missing_hours", F.floor((gap_micros - 1) / HOUR_MICROS).cast("long"))
+        F.floor((micros(F.col("gap.start"), F.col("gap.end")) - 1) / HOUR_MICROS).cast("long").alias("missing_hours"),
     )
 
 

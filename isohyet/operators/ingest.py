@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from isohyet.functions.frames import with_positions, with_scalars
 from isohyet.functions.json_text import is_json_object
 from isohyet.functions.time import instant_from_utc_wall_clock
+from isohyet.operators.layers import gold_daily_history
+from isohyet.operators.versions import daily_latest_rows
 
 BRONZE_COLUMNS = ["id", "city", "raw_json", "ingestion_time", "created_at"]
 
@@ -89,6 +91,33 @@ def daily_ingest_rows(responses: DataFrame, bronze: DataFrame) -> DataFrame:
     return new_bronze_rows(classify_responses(responses), bronze)
 
 
+def ingest_impact(rows: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Newest daily figures that the new raw ``rows`` add to those of ``bronze`` or replace.
+
+    Only the city-days that the new payloads touch are compared, and only payloads of their cities are
+    parsed. City-days whose newest payload stays the same are left out.
+    """
+
+    def figures(latest: DataFrame, prefix: str) -> DataFrame:
+        named = {"avg_temp": "avg_temp", "precipitation": "total_precipitation", "et0": "total_et0_fao_evapotranspiration"}
+        version = F.struct("ingestion_time", "bronze_record_id").alias(f"{prefix}version")
+        return latest.select("city", "day", version, *[F.col(c).alias(prefix + name) for name, c in named.items()])
+
+    after = figures(daily_latest_rows(gold_daily_history(rows)), "new_")
+    touched = gold_daily_history(bronze.join(rows.select("city").distinct(), "city", "left_semi"))
+    before = figures(daily_latest_rows(touched.join(after.select("city", "day"), ["city", "day"], "left_semi")), "old_")
+    won = after.join(before, ["city", "day"], "left").where(
+        F.col("old_version").isNull() | (F.col("new_version") > F.col("old_version"))
+    )
+    return won.select(
+        "city",
+        "day",
+        F.when(F.col("old_version").isNull(), "added").otherwise("replaced").alias("change"),
+        F.col("new_version.ingestion_time").alias("ingestion_time"),
+        *[f"{age}_{name}" for name in ("avg_temp", "precipitation", "et0") for age in ("old", "new")],
+    )
+
+
 def backfilled_timestamps(legacy: DataFrame) -> DataFrame:
     """Legacy rows with zoneless UTC wall-clock times rewritten as instants.
 

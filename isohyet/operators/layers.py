@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from isohyet.functions.payload import hour_list, hourly_object, strict_wall_clock
 from isohyet.functions.payload_text import LISTS, payload_list_text
-from isohyet.schemas import GOLD_COLUMNS, MEASURES, SILVER_COLUMNS
+from isohyet.schemas import GOLD_COLUMNS, MEASURE_TYPE, MEASURES, PAYLOAD_VARIABLES, SILVER_COLUMNS
 
 LINEAGE = ["bronze_record_id", "city", "ingestion_time", "created_at"]
 
@@ -58,6 +59,78 @@ def silver_hourly_history(bronze: DataFrame) -> DataFrame:
     ).select(*SILVER_COLUMNS)
 
 
+def run_hours(bronze: DataFrame) -> DataFrame:
+    """Each payload's hours as one list, its temperatures, and the hours that the list repeats.
+
+    Facts about the hours of one payload need no more than this row. ``repeated`` holds each hour that
+    occurs more than once; it is empty for nearly all payloads, which one pass over the list tells.
+    """
+    parsed = with_hourly(bronze).select(
+        *LINEAGE,
+        F.transform("hourly.time", strict_wall_clock).alias("hours"),
+        F.col("hourly.temperature_2m").alias("temperatures"),
+    )
+    several = lambda hour: F.size(F.filter("hours", lambda other: other.eqNullSafe(hour))) > 1
+    distinct = F.array_distinct("hours")
+    repeated = F.when(F.size(distinct) < F.size("hours"), F.filter(distinct, several))
+    return parsed.withColumn("repeated", F.coalesce(repeated, F.array().cast("array<timestamp_ntz>")))
+
+
+def distinct_hours(bronze: DataFrame) -> DataFrame:
+    """One row per non-null hour of each payload; ``first`` is true once for each distinct hour.
+
+    Distinct hours can then be counted by adding up, which Spark does before it shuffles.
+    """
+    hours = run_hours(bronze).select(
+        *LINEAGE, "hours", "temperatures", "repeated", F.posexplode_outer("hours").alias("_pos", "record_time")
+    )
+    first = ~F.array_contains("repeated", F.col("record_time")) | (
+        F.array_position("hours", F.col("record_time")) == F.col("_pos") + 1
+    )
+    return hours.where(F.col("record_time").isNotNull()).select(
+        *LINEAGE, "record_time", F.get("temperatures", F.col("_pos")).alias("temperature_2m"), F.coalesce(first, F.lit(True)).alias("first")
+    )
+
+
+def extra_hourly_series(bronze: DataFrame) -> DataFrame:
+    """Hourly values of forecast variables beside the eight measures, whatever their names.
+
+    Such variables are requested by some deployments only, so each body is read as a map from names
+    to lists of any kind. One row per payload, variable and element of ``time``; hours and values are
+    read as in :func:`silver_hourly_history`. A variable that is absent, null or no list gives none.
+    """
+    body = F.from_json("raw_json", PAYLOAD_VARIABLES, {"mode": "FAILFAST"})
+    parsed = bronze.select(F.col("id").alias("bronze_record_id"), "city", "ingestion_time", body.alias("_b"))
+    extras = F.map_filter("_b.hourly", lambda name, values: ~name.isin("time", *MEASURES))
+    series = parsed.select(
+        "bronze_record_id",
+        "city",
+        "ingestion_time",
+        F.col("_b.hourly")["time"].cast("array<string>").alias("_time"),
+        F.col("_b.hourly_units").alias("_units"),
+        F.explode_outer(extras).alias("variable", "_values"),
+    )
+    is_list = F.schema_of_variant("_values").startswith("ARRAY")
+    typed = series.where(F.col("variable").isNotNull()).select(
+        "bronze_record_id",
+        "city",
+        "ingestion_time",
+        "variable",
+        F.col("_units")[F.col("variable")].alias("unit"),
+        F.when(is_list, F.col("_values").cast(T.ArrayType(MEASURE_TYPE))).alias("_values"),
+        F.posexplode_outer("_time").alias("_pos", "_hour"),
+    )
+    return typed.where(F.col("_pos").isNotNull() & F.col("_values").isNotNull()).select(
+        "bronze_record_id",
+        "city",
+        "ingestion_time",
+        strict_wall_clock(F.col("_hour")).alias("record_time"),
+        "variable",
+        "unit",
+        F.get("_values", F.col("_pos")).alias("value"),
+    )
+
+
 def ingestion_runs(bronze: DataFrame) -> DataFrame:
     """Fetch runs that produced at least one hourly row: payloads with a non-empty hour list.
 
@@ -180,6 +253,18 @@ FROM (SELECT *, CAST(raw_json AS JSON) -> 'hourly' AS h FROM bronze_forecasts) p
      generate_series(0, CAST(COALESCE(json_array_length(h -> 'time'), 0) AS BIGINT) - 1) s(i)
 """
 
+EXTRA_HOURLY_SERIES_SQL = f"""
+SELECT id AS bronze_record_id, city, ingestion_time,
+    CAST(json_extract_string(h -> 'time', '$[' || i || ']') AS TIMESTAMP) AS record_time,
+    variable, json_extract_string(b, '$.hourly_units."' || variable || '"') AS unit,
+    CAST(json_extract_string(h, '$."' || variable || '"[' || i || ']') AS DECIMAL(18,6)) AS value
+FROM (SELECT id, city, ingestion_time, b, b -> 'hourly' AS h, unnest(json_keys(b -> 'hourly')) AS variable
+      FROM (SELECT *, CAST(raw_json AS JSON) AS b FROM bronze_forecasts)) p,
+     generate_series(0, CAST(COALESCE(json_array_length(h -> 'time'), 0) AS BIGINT) - 1) s(i)
+WHERE variable NOT IN ('time', {", ".join(f"'{m}'" for m in MEASURES)})
+    AND json_type(h, '$."' || variable || '"') = 'ARRAY'
+"""
+
 INGESTION_RUNS_SQL = f"""
 SELECT DISTINCT city, bronze_record_id, ingestion_time FROM ({SILVER_HOURLY_HISTORY_SQL})
 """

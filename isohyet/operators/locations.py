@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.config_docs import decode_documents
+from isohyet.functions.frames import with_scalars
+from isohyet.functions.time import utc_wall_clock
+from isohyet.operators.irrigation import day_stretches
 
 
 def decoded_documents(configs: DataFrame) -> DataFrame:
@@ -90,6 +93,35 @@ def location_config_changes(configs: DataFrame) -> DataFrame:
     )
 
 
+def fetch_outages(configs: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per city, each stretch of UTC dates on which it was configured but none of its forecasts was fetched.
+
+    A document is in force from the date after its submission until that of the deployment's next
+    valid document, so looking up the one in force on a date takes no join. Dates run from the first
+    to the last fetch of any city.
+    """
+    dates = bronze.select("city", F.to_date(utc_wall_clock(F.col("ingestion_time"))).alias("date")).distinct()
+    span = dates.agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    order = Window.partitionBy("deployment").orderBy("submitted_at", "config_id")
+    since = F.date_add(F.to_date(utc_wall_clock(F.col("submitted_at"))), 1)
+    in_force = with_scalars(
+        valid_documents(configs).withColumn("_since", since).withColumn("_until", F.lead("_since").over(order)), span
+    )
+    in_force = in_force.withColumn("_from", F.greatest("_since", "_first")).withColumn(
+        "_to", F.least(F.date_sub("_until", 1), "_last")
+    )
+    due = (
+        in_force.where(F.col("_from") <= F.col("_to"))
+        .select(F.explode("entries.city").alias("city"), F.sequence("_from", "_to").alias("_dates"))
+        .select("city", F.explode("_dates").alias("date"))
+        .distinct()
+    )
+    missed = due.join(dates, ["city", "date"], "left_anti")
+    return day_stretches(missed, ["city"], "date").select(
+        "city", F.col("first").alias("first_date"), F.col("last").alias("last_date"), "days"
+    )
+
+
 def location_coverage(configs: DataFrame, bronze: DataFrame) -> DataFrame:
     """Configured cities versus cities with raw payloads: flag, payload count and newest fetch."""
     configured = active_locations(configs).select("city").distinct().withColumn("configured", F.lit(True))

@@ -18,6 +18,7 @@ from isohyet.operators.layers import (
     GOLD_DAILY_HISTORY_SQL,
     SILVER_HOURLY_CURRENT_SQL,
     SILVER_HOURLY_HISTORY_SQL,
+    run_hours,
 )
 from isohyet.schemas import MEASURES, PAYLOAD_SHAPE
 
@@ -57,9 +58,12 @@ def duplicate_current_hours(silver_current: DataFrame) -> DataFrame:
     return duplicate_keys(silver_current, ["city", "record_time"])
 
 
-def duplicate_history_hours(silver_history: DataFrame) -> DataFrame:
-    """Hours occurring more than once within one fetch run."""
-    return duplicate_keys(silver_history, ["bronze_record_id", "record_time"])
+def duplicate_history_hours(bronze: DataFrame) -> DataFrame:
+    """Hours occurring more than once within one fetch run, found inside its payload without a shuffle."""
+    times = lambda hour: F.size(F.filter("hours", lambda other: other.eqNullSafe(hour))).cast("long")
+    counted = F.transform("repeated", lambda hour: F.struct(hour.alias("record_time"), times(hour).alias("total_rows")))
+    found = run_hours(bronze).select("bronze_record_id", F.explode_outer(counted).alias("r")).where(F.col("r").isNotNull())
+    return found.select("bronze_record_id", "r.record_time", "r.total_rows")
 
 
 def null_counts(df: DataFrame, layer: str, columns: list[str]) -> DataFrame:

@@ -11,13 +11,14 @@ into a many-to-many join.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isohyet.functions.text import fixed, fixed_or_missing, signed_delta, with_suffix_or_missing, with_unit
 from isohyet.operators.labels import with_city_label
-from isohyet.operators.layers import latest_per_key, newest_first
+from isohyet.operators.layers import GOLD_DAILY_HISTORY_SQL, gold_daily_history, latest_per_key, newest_first
 from isohyet.operators.versions import DAILY_LATEST_VERSION_SQL, HOURLY_LATEST_VERSION_SQL
 from isohyet.schemas import LATEST_DAILY_METRICS, LATEST_HOURLY_MEASURES
 
@@ -221,6 +222,68 @@ def city_card_text(cards: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_headlines(overview: DataFrame, hourly_views: DataFrame) -> DataFrame:
+    """Headline figures of the overview and the hourly page, as displayed.
+
+    The hourly texts are NULL for a selection without hourly rows.
+    """
+    shown = lambda c, unit: with_suffix_or_missing(F.col(c), f" {unit}")
+    hours = hourly_views.groupBy("request_id").agg(
+        F.min("temperature_2m").alias("low"),
+        F.max("temperature_2m").alias("high"),
+        F.coalesce(F.sum("precipitation"), F.lit(0)).alias("rain"),
+        F.avg("relative_humidity_2m").alias("humidity"),
+    )
+    hours = hours.select(
+        "request_id",
+        shown("low", "°C").alias("hourly_min_temp"),
+        shown("high", "°C").alias("hourly_max_temp"),
+        shown("rain", "mm").alias("hourly_precipitation"),
+        shown("humidity", "%").alias("hourly_humidity"),
+    )
+    return overview.select(
+        "request_id",
+        F.date_format("last_day", "dd/MM/yyyy").alias("last_day"),
+        shown("avg_temp_last_day", "°C").alias("temperature"),
+        shown("total_precipitation", "mm").alias("precipitation"),
+        shown("avg_et0_last_day", "mm/dia").alias("et0"),
+        shown("avg_wind_speed_10m", "km/h").alias("wind"),
+    ).join(hours, "request_id", "left")
+
+
+def dashboard_as_shown(bronze: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per request, city and day: the figures available when it was made, beside the newest ones.
+
+    Both are the greatest version of a city-day, once among all payloads and once among those
+    committed by the time of the request. Greatest values merge, so a city-day that many requests
+    ask for is summed up before the shuffle.
+    """
+    figures = {
+        "record_id": "bronze_record_id",
+        "avg_temp": "avg_temp",
+        "max_temp": "max_temp",
+        "precipitation": "total_precipitation",
+        "et0": "total_et0_fao_evapotranspiration",
+    }
+    gold = gold_daily_history(payloads_of_cities(bronze, selected_cities(requests).select("city")))
+    wanted = selected_days(requests).join(requests.select("request_id", "requested_at"), "request_id")
+    committed = bronze.select(F.col("id").alias("bronze_record_id"), "created_at")
+    versions = gold.join(wanted.select("city", "day").distinct(), ["city", "day"], "left_semi").join(committed, "bronze_record_id")
+    version = F.struct("ingestion_time", *figures.values())
+    both = (
+        versions.join(wanted, ["city", "day"])
+        .groupBy("request_id", "city", "day")
+        .agg(
+            F.max(version).alias("newest"),
+            F.max(F.when(F.col("created_at") <= F.col("requested_at"), version)).alias("shown"),
+        )
+    )
+    same = [F.col("shown")[c].eqNullSafe(F.col("newest")[c]) for n, c in figures.items() if n != "record_id"]
+    changed = F.col("shown").isNull() | ~reduce(Column.__and__, same)
+    pairs = [F.col(age)[c].alias(f"{age}_{name}") for name, c in figures.items() for age in ("shown", "newest")]
+    return both.select("request_id", "city", "day", changed.alias("changed"), *pairs)
+
+
 def city_ranking(summary: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request, cities ranked by its chosen metric: descending, NULLs last, ties by city."""
     metric = F.col("metric")
@@ -388,3 +451,45 @@ HOURLY_SERIES_SQL = "\nUNION ALL\n".join(
     f"FROM ({REQUEST_HOURLY_VIEWS_SQL})"
     for m in ["temperature_2m", "relative_humidity_2m", "precipitation", "et0_fao_evapotranspiration"]
 )
+
+DASHBOARD_HEADLINES_SQL = f"""
+WITH h AS (
+    SELECT request_id, min(temperature_2m) AS low, max(temperature_2m) AS high, coalesce(sum(precipitation), 0) AS rain,
+        avg(relative_humidity_2m) AS humidity
+    FROM ({REQUEST_HOURLY_VIEWS_SQL}) GROUP BY request_id
+)
+SELECT k.request_id, strftime(last_day, '%d/%m/%Y') AS last_day,
+    coalesce(printf('%.1f °C', avg_temp_last_day), '—') AS temperature,
+    coalesce(printf('%.1f mm', total_precipitation), '—') AS precipitation,
+    coalesce(printf('%.1f mm/dia', avg_et0_last_day), '—') AS et0,
+    coalesce(printf('%.1f km/h', avg_wind_speed_10m), '—') AS wind,
+    CASE WHEN h.request_id IS NOT NULL THEN coalesce(printf('%.1f °C', low::DOUBLE), '—') END AS hourly_min_temp,
+    CASE WHEN h.request_id IS NOT NULL THEN coalesce(printf('%.1f °C', high::DOUBLE), '—') END AS hourly_max_temp,
+    CASE WHEN h.request_id IS NOT NULL THEN printf('%.1f mm', rain::DOUBLE) END AS hourly_precipitation,
+    CASE WHEN h.request_id IS NOT NULL THEN coalesce(printf('%.1f %%', humidity), '—') END AS hourly_humidity
+FROM ({OVERVIEW_KPIS_SQL}) k LEFT JOIN h USING (request_id)
+"""
+
+DASHBOARD_AS_SHOWN_SQL = f"""
+WITH w AS (
+    SELECT DISTINCT request_id, requested_at, city, CAST(day AS DATE) AS day
+    FROM (SELECT request_id, requested_at, unnest(cities) AS city, start_day, end_day FROM dashboard_requests) r,
+        generate_series(start_day, end_day, INTERVAL 1 DAY) s(day)
+    WHERE city IS NOT NULL
+),
+v AS (
+    SELECT w.*, g.* EXCLUDE (city, day), b.created_at <= requested_at AS known
+    FROM w JOIN ({GOLD_DAILY_HISTORY_SQL}) g ON g.city = w.city AND g.day = w.day JOIN bronze_forecasts b ON b.id = g.bronze_record_id
+),
+n AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY request_id, city, day ORDER BY ingestion_time DESC, bronze_record_id DESC) = 1),
+s AS (SELECT * FROM v WHERE known
+    QUALIFY row_number() OVER (PARTITION BY request_id, city, day ORDER BY ingestion_time DESC, bronze_record_id DESC) = 1)
+SELECT n.request_id, n.city, n.day,
+    s.bronze_record_id IS NULL OR s.avg_temp IS DISTINCT FROM n.avg_temp OR s.max_temp IS DISTINCT FROM n.max_temp
+        OR s.total_precipitation IS DISTINCT FROM n.total_precipitation
+        OR s.total_et0_fao_evapotranspiration IS DISTINCT FROM n.total_et0_fao_evapotranspiration AS changed,
+    s.bronze_record_id AS shown_record_id, n.bronze_record_id AS newest_record_id, s.avg_temp AS shown_avg_temp, n.avg_temp AS newest_avg_temp,
+    s.max_temp AS shown_max_temp, n.max_temp AS newest_max_temp, s.total_precipitation AS shown_precipitation,
+    n.total_precipitation AS newest_precipitation, s.total_et0_fao_evapotranspiration AS shown_et0, n.total_et0_fao_evapotranspiration AS newest_et0
+FROM n LEFT JOIN s ON s.request_id = n.request_id AND s.city = n.city AND s.day = n.day
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from isohyet.operators.quality import quality_tests
-from isohyet.plans.build import build_layers, stored_layers
+from isohyet.plans.build import update_layers
 from isohyet.plans.ingest import BronzeStore, run_daily_ingest
 from isohyet.plans.publish import publish_snapshot
 
@@ -22,7 +22,7 @@ def gated_run(
     """Run one day end to end and return what was published (no rows when a check fails).
 
     1. Append accepted landed runs to bronze (skipping runs already appended).
-    2. Rebuild the four layers from all of bronze.
+    2. Bring the four layers up to date; only payloads of new loads are parsed.
     3. Run the eighteen assertions on the stored layers; only their verdicts, eighteen
        rows, reach the driver.
     4. Publish bronze and the layers only if every assertion passed. A failed check
@@ -32,11 +32,8 @@ def gated_run(
     same state without appending a run twice.
     """
     run_daily_ingest(spark, responses, store, f"{work}/quarantine")
-    bronze = store.frame(spark)
-    layers_root = f"{work}/layers"
-    build_layers(spark, bronze, layers_root)
-    layers = stored_layers(spark, layers_root)
+    layers = update_layers(spark, store.parts(spark), f"{work}/layers")
     verdicts = quality_tests(layers).collect()
     if not all(row["passed"] for row in verdicts):
         return spark.createDataFrame([], PUBLISHED)
-    return publish_snapshot(spark, {"bronze_forecasts": bronze, **layers}, target)
+    return publish_snapshot(spark, {"bronze_forecasts": store.frame(spark), **layers}, target)

@@ -4,8 +4,10 @@ A table lives in a folder. Each complete copy is a version sub-folder ``v-<seq>`
 writer first writes a fresh ``_staging-<token>`` folder, checks it, and only then
 renames it to the next version name. Directory rename is atomic on HDFS and local file
 systems, so a reader (which always takes the greatest version) sees either the old copy
-or the new one, never a partial one. A failed write removes its own staging folder;
-older versions are left in place for readers still using them.
+or the new one, never a partial one. A failed write removes its own staging folder.
+Whole tables are always staged under one name, so the next copy overwrites what a stopped one
+left; a table has one writer at a time. Older versions are left in place for readers still
+using them.
 
 Appendable tables (raw payloads) use the same idea with ``load-<seq>`` folders that are
 read together.
@@ -135,7 +137,7 @@ def replace_table(
     """
     fs = FileSystem(spark, table)
     not_null = list(not_null or [])
-    staging = f"{table}/_staging-{uuid.uuid4().hex}"
+    staging = f"{table}/_staging"
     checks = Observation(f"copy-{uuid.uuid4().hex[:8]}")
     observed = df.observe(
         checks,
@@ -150,7 +152,7 @@ def replace_table(
         ]
     )
     try:
-        written.write.mode("errorifexists").parquet(staging)
+        written.write.mode("overwrite").parquet(staging)
         stats = checks.get
         bad = [c for i, c in enumerate(not_null) if stats[f"null_{i}"]]
         if bad:
@@ -260,11 +262,12 @@ def recorded_schema(spark: SparkSession, table: str) -> T.StructType:
 
 
 def append_load(
-    spark: SparkSession, df: DataFrame, table: str, expected_rows: int | None = None
+    spark: SparkSession, df: DataFrame, table: str, expected_rows: int | None = None, number: int | None = None
 ) -> tuple[str, int]:
     """Append ``df`` to an appendable table as one new ``load-<seq>`` folder, all or nothing.
 
-    With ``expected_rows``, a staged copy of any other length is dropped with an error.
+    With ``expected_rows``, a staged copy of any other length is dropped with an error. ``number`` is
+    the load's sequence number, by default the next free one.
     """
     fs = FileSystem(spark, table)
     staging = f"{table}/_staging-{uuid.uuid4().hex}"
@@ -273,8 +276,9 @@ def append_load(
         rows = spark.read.parquet(staging).count()
         if expected_rows is not None and rows != expected_rows:
             raise ValueError(f"{rows} rows staged for {table}, {expected_rows} expected; nothing appended")
-        seqs = _sequence(fs.children(table), LOAD_PREFIX)
-        final = f"{table}/{LOAD_PREFIX}{(seqs[-1] + 1 if seqs else 1):08d}"
+        if number is None:
+            number = max(load_numbers(spark, table), default=0) + 1
+        final = f"{table}/{LOAD_PREFIX}{number:08d}"
         fs.rename(staging, final)
         return final, rows
     except BaseException:
@@ -283,9 +287,13 @@ def append_load(
         raise
 
 
+def load_numbers(spark: SparkSession, table: str) -> list[int]:
+    """Sequence numbers of the complete loads of an appendable table."""
+    return _sequence(FileSystem(spark, table).children(table), LOAD_PREFIX)
+
+
 def load_paths(spark: SparkSession, table: str) -> list[str]:
-    names = FileSystem(spark, table).children(table)
-    return [f"{table}/{LOAD_PREFIX}{s:08d}" for s in _sequence(names, LOAD_PREFIX)]
+    return [f"{table}/{LOAD_PREFIX}{s:08d}" for s in load_numbers(spark, table)]
 
 
 def read_loads(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -298,5 +306,5 @@ def read_loads(spark: SparkSession, table: str, schema: T.StructType) -> DataFra
 
 def leftover_stagings(spark: SparkSession, table: str) -> list[str]:
     """Staging folders left by interrupted earlier runs (never read; safe to remove by hand)."""
-    return [f"{table}/{n}" for n in FileSystem(spark, table).children(table) if n.startswith("_staging-")]
+    return [f"{table}/{n}" for n in FileSystem(spark, table).children(table) if n.startswith("_staging")]
 

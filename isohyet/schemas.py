@@ -129,6 +129,14 @@ PAYLOAD_SHAPE = T.StructType(
     ]
 )
 
+# Parse target when a payload's variables aren't known by name.
+PAYLOAD_VARIABLES = T.StructType(
+    [
+        T.StructField("hourly", T.MapType(T.StringType(), T.VariantType())),
+        T.StructField("hourly_units", T.MapType(T.StringType(), T.StringType())),
+    ]
+)
+
 # Parse target when only the hour list matters (which runs produced hourly rows).
 PAYLOAD_HOURS = T.StructType(
     [T.StructField("hourly", T.StructType([T.StructField("time", T.ArrayType(T.StringType()))]))]

@@ -137,7 +137,7 @@ def test_repeated_hour_fails_both_uniqueness_checks(spark):
         spark,
         id4={"time": ["2026-03-02T00:00", "2026-03-02T00:00"], "temperature_2m": [17, 18]},
     )
-    hist = quality.duplicate_history_hours(layers.silver_hourly_history(bronze)).collect()
+    hist = quality.duplicate_history_hours(bronze).collect()
     cur = quality.duplicate_current_hours(layers.silver_hourly_current(bronze)).collect()
     assert [(r.bronze_record_id, r.total_rows) for r in hist] == [(4, 2)]
     assert [(r.city, r.total_rows) for r in cur] == [("a", 2)]
