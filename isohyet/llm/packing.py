@@ -4,8 +4,8 @@ Minimum bin slack: each sequence is opened with the longest piece left and fille
 combination of other lengths that leaves the least room, found by a subset-sum search over
 bitsets. Only lengths matter for this, and there are at most ``capacity`` of them, so the
 search runs over counts per length. A combination is used as often as the counts allow,
-which uses up at least one length each time; hence there are at most ``capacity``
-combinations, however many documents there are. Tasks then place each piece by its rank
+which at least halves the count of one length each time; hence the number of combinations
+grows with ``capacity`` and the logarithm of the number of documents only. Tasks then place each piece by its rank
 among the pieces of its length.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from isohyet.functions.frames import with_running_total
 from isohyet.llm.tables import stored, text_table
-from isohyet.llm.tokens import default_vocabulary, encoded_texts, encoder_name, read_vocabulary
+from isohyet.llm.tokens import CHUNK_BYTES, default_vocabulary, encoded_texts, encoder_name, read_vocabulary
 from isohyet.llm.workers import map_arrow
 
 CAPACITY = 4096
@@ -121,7 +121,8 @@ def pack(pieces: DataFrame, key: list[str], row: str, capacity: int = CAPACITY)
     )
     places = map_arrow(ranked.select(row, "length", "_rank"), place, f"`{row}` long, sequence_id long, offset long")
     # Stored, so that Spark knows its size when it chooses how to join.
-    return pieces.join(stored(places, "places"), row).select(*pieces.columns, "sequence_id", "offset")
+    placed = pieces.join(stored(places, "places"), row)
+    return placed.select(*[c for c in pieces.columns if c != "ids"], "sequence_id", "offset", *[c for c in pieces.columns if c == "ids"])
 
 
 def token_pieces(
@@ -130,6 +131,7 @@ def token_pieces(
     capacity: int = CAPACITY,
     doc_id: str = "doc_id",
     text: str = "text",
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Tokenise whole texts and cut those of more than ``capacity`` ids.
 
@@ -141,7 +143,7 @@ def token_pieces(
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, ids, offsets in encoded_texts(batches, vocabulary, text):
+        for part, ids, offsets in encoded_texts(batches, vocabulary, text, chunk_bytes):
             sizes = np.diff(offsets)
             pieces = -(-sizes // capacity)
             owner = np.repeat(np.arange(len(sizes)), pieces)
@@ -182,7 +184,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_texts(text_table(spark, tables_dir, "documents"), read_vocabulary(default_vocabulary()))
 
 
-def pack_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_texts(
+    docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """``token_pieces`` of ``docs``, packed; ``sequences`` joins them."""
-    pieces = token_pieces(docs, vocabulary, CAPACITY, doc_id, text).withColumn("_row", F.monotonically_increasing_id())
+    pieces = token_pieces(docs, vocabulary, CAPACITY, doc_id, text, chunk_bytes).withColumn("_row", F.monotonically_increasing_id())
     return pack(stored(pieces, "pieces"), [doc_id, "piece", "ids_crc32"], "_row").drop("_row")

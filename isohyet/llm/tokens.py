@@ -20,6 +20,9 @@ END_ID = 1
 PLAIN = re.compile(r"[!-~à-öø-ÿÀ-ÖØ-Þ]*")
 PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿß]+|[0-9]|[^a-zà-öø-ÿß0-9]+")
 KEPT_PIECES = 500_000
+CHUNK_BYTES = 8 << 20
+# Words whose ids are put in place at once.
+GATHERED = 1 << 15
 
 
 def default_vocabulary() -> str:
@@ -86,6 +89,7 @@ class WordEncoder:
         found.extend(self._whole(texts[int(i)].as_py()) for i in rare)
 
         counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+        del lists, lowered
         ends = np.cumsum(counts + 1)
         order = np.full(ends[-1] if len(ends) else 0, len(words.dictionary), dtype=np.int64)
         inner = np.ones(len(order), dtype=bool)
@@ -99,7 +103,12 @@ class WordEncoder:
         firsts = np.cumsum(lengths) - lengths
         taken = lengths[order]
         places = np.concatenate([[0], np.cumsum(taken)])
-        ids = values[np.repeat(firsts[order] - places[:-1], taken) + np.arange(places[-1])]
+        ids = np.empty(places[-1], dtype=np.uint32)
+        for a in range(0, len(order), GATHERED):  # in small parts, which stay in the processor's cache
+            b = min(a + GATHERED, len(order))
+            at = np.repeat(firsts[order[a:b]] - places[a:b], taken[a:b])
+            at += np.arange(places[a], places[b])
+            ids[places[a] : places[b]] = values[at]
         return ids, np.concatenate([[0], places[ends]])
 
 
@@ -109,10 +118,13 @@ def encoder_name(vocabulary: str) -> str:
 
 
 def encoded_texts(
-    batches: Iterator[pa.RecordBatch], vocabulary: str, text: str
+    batches: Iterator[pa.RecordBatch], vocabulary: str, text: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of rows with the ids and offsets of their texts."""
+    """Runs of rows with the ids and offsets of their texts.
+
+    Words are looked up once in each run, so fewer ``chunk_bytes`` take more time and less memory.
+    """
     encoder = kept_in_process(encoder_name(vocabulary), lambda: WordEncoder(vocabulary))
     for batch in batches:
-        for part in chunks(batch, text, 8 << 20):
+        for part in chunks(batch, text, chunk_bytes):
             yield part, *encoder.encode(part[text])
