@@ -62,8 +62,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into training sequences."""
-    return sequences(pack_texts(docs, read_vocabulary(default_vocabulary())))
+    """Tokenise the documents and pack them into training sequences.
+
+    Texts are taken in small parts, since executors still hold memory of the stages before.
+    """
+    return sequences(pack_texts(docs, read_vocabulary(default_vocabulary()), chunk_bytes=2 << 20))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
