@@ -21,6 +21,7 @@ bits, so most unrelated pairs are turned away while lists are joined.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import reduce
 
 import numpy as np
@@ -223,50 +224,52 @@ def near_duplicate_groups(
     columns of ``docs`` are not read.
     """
     arrays = [f"order{k}" for k in range(ORDERS)]
-    with stored_meanwhile(signatures(docs, doc_id, text, width, percent), "signatures") as signed:
-        rows = stored(signed.select("id", "n_shingles", "node"), "rows")
-        # Each distinct set once, under the smallest id that has it.
-        nodes = signed.where("node is not null").groupBy("node").agg(
-            F.min("id").alias("id"),
-            F.max("n_shingles").cast("int").alias("n"),
-            *[F.max(x).alias(x) for x in [*SKETCH, *arrays]],
+    with ExitStack() as stack:  # these tables go once the groups are known
+        kept = lambda df, purpose: stack.enter_context(stored_meanwhile(df, purpose))
+        with stored_meanwhile(signatures(docs, doc_id, text, width, percent), "signatures") as signed:
+            rows = stored(signed.select("id", "n_shingles", "node"), "rows")
+            # Each distinct set once, under the smallest id that has it.
+            nodes = signed.where("node is not null").groupBy("node").agg(
+                F.min("id").alias("id"),
+                F.max("n_shingles").cast("int").alias("n"),
+                *[F.max(x).alias(x) for x in [*SKETCH, *arrays]],
+            )
+            nodes = kept(nodes.where("id is not null"), "nodes")
+        posts = nodes.select("node", F.posexplode("order0").alias("place", "token"))
+        shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("token")
+        posts = posts.join(kept(shared, "shared-shingles"), "token").join(nodes.select("node", "n", *SKETCH), "node")
+        posts = kept(posts, "posts")
+        hubs = posts.groupBy("token").agg(F.min(F.struct("place", "node", "n", *SKETCH)).alias("hub"))
+        hubs = kept(hubs, "hubs")
+
+        verified = _verifier(docs, doc_id, text, width, percent, nodes)
+        near_hub = posts.alias("p").join(hubs, "token").where((F.col("p.node") != F.col("hub.node")) & _may_link("p", "hub", percent))
+        pairs = near_hub.select(F.least("p.node", "hub.node").alias("a"), F.greatest("p.node", "hub.node").alias("b"))
+        links = kept(verified(pairs), "hub-links")
+        groups = connected_components(links)
+
+        # What is not in its hub's group yet is compared with the other members of the list.
+        labelled = posts.join(hubs.select("token", "hub.node").toDF("token", "hub"), "token").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+        hub_groups = groups.select(F.col("node").alias("hub_node"), F.col("component").alias("hub_component"))
+        labelled = kept(
+            labelled.join(hub_groups, F.col("hub") == F.col("hub_node"), "left")
+            .withColumn("apart", F.col("group") != F.coalesce("hub_component", "hub"))
+            .select("token", "node", "n", "place", *SKETCH, "group", "apart", (F.col("node") == F.col("hub")).alias("is_hub")),
+            "labelled-posts",
         )
-        nodes = stored(nodes.where("id is not null"), "nodes")
-    posts = nodes.select("node", F.posexplode("order0").alias("place", "token"))
-    shared = posts.groupBy("token").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("token")
-    posts = posts.join(stored(shared, "shared-shingles"), "token").join(nodes.select("node", "n", *SKETCH), "node")
-    posts = stored(posts, "posts")
-    hubs = posts.groupBy("token").agg(F.min(F.struct("place", "node", "n", *SKETCH)).alias("hub"))
-    hubs = stored(hubs, "hubs")
-
-    verified = _verifier(docs, doc_id, text, width, percent, nodes)
-    near_hub = posts.alias("p").join(hubs, "token").where((F.col("p.node") != F.col("hub.node")) & _may_link("p", "hub", percent))
-    pairs = near_hub.select(F.least("p.node", "hub.node").alias("a"), F.greatest("p.node", "hub.node").alias("b"))
-    links = stored(verified(pairs), "hub-links")
-    groups = connected_components(links)
-
-    # What is not in its hub's group yet is compared with the other members of the list.
-    labelled = posts.join(hubs.select("token", "hub.node").toDF("token", "hub"), "token").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-    hub_groups = groups.select(F.col("node").alias("hub_node"), F.col("component").alias("hub_component"))
-    labelled = stored(
-        labelled.join(hub_groups, F.col("hub") == F.col("hub_node"), "left")
-        .withColumn("apart", F.col("group") != F.coalesce("hub_component", "hub"))
-        .select("token", "node", "n", "place", *SKETCH, "group", "apart", (F.col("node") == F.col("hub")).alias("is_hub")),
-        "labelled-posts",
-    )
-    # Where both are apart, one direction is enough.
-    once = ~F.col("y.apart") | (F.col("x.node") < F.col("y.node"))
-    rest = (
-        labelled.where("apart").alias("x")
-        .join(labelled.where("not is_hub").alias("y"), "token")
-        .where((F.col("x.group") != F.col("y.group")) & once & _may_link("x", "y", percent))
-    )
-    pairs = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-    groups = connected_components(links.union(verified(pairs)))
+        # Where both are apart, one direction is enough.
+        once = ~F.col("y.apart") | (F.col("x.node") < F.col("y.node"))
+        rest = (
+            labelled.where("apart").alias("x")
+            .join(labelled.where("not is_hub").alias("y"), "token")
+            .where((F.col("x.group") != F.col("y.group")) & once & _may_link("x", "y", percent))
+        )
+        pairs = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        groups = connected_components(links.union(verified(pairs)))
 
-    members = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    least = members.groupBy("group").agg(F.min("id").alias("component_id"))
-    labels = stored(members.join(least, "group").select("node", "component_id"), "groups")
+        members = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+        least = members.groupBy("group").agg(F.min("id").alias("component_id"))
+        labels = stored(members.join(least, "group").select("node", "component_id"), "groups")
     return rows.join(labels, "node", "left").select(
         F.col("id").alias(doc_id), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
