@@ -46,15 +46,19 @@ def _reject_constant(name: str):
 
 
 def _coordinate(value) -> float | None:
-    """A JSON number or numeric string as float; anything else (null, bool, text) is None."""
-    if isinstance(value, bool):
+    """A JSON number or numeric string as float; anything else (null, bool, text) is None.
+
+    So is a number too large for a float.
+    """
+    if isinstance(value, bool) or not isinstance(value, (int, float, str)):
+        return None
+    if isinstance(value, str) and not _NUMERIC_TEXT.fullmatch(value):
         return None
-    if isinstance(value, (int, float)):
+    try:
         number = float(value)
-        return number if math.isfinite(number) else None
-    if isinstance(value, str) and _NUMERIC_TEXT.fullmatch(value):
-        return float(value)
-    return None
+    except OverflowError:
+        return None
+    return number if math.isfinite(number) else None
 
 
 def decode_document(text: str | None) -> tuple[list[dict] | None, str | None]:

@@ -24,6 +24,8 @@ UTC = dt.timezone.utc
         ('{"a": {"lat": null, "lon": 2}}', "entry 'a' has a non-numeric coordinate"),
         ('{"a": {"lat": 1, "lon": 2}', "invalid JSON"),
         ('{"a": {"lat": 1, "lng": 2}}', "entry 'a' lacks lat/lon"),
+        ('{"a": {"lat": 1, "lon": ' + "9" * 400 + "}}", "entry 'a' has a non-numeric coordinate"),
+        ('{"a": {"lat": "1e999", "lon": 2}}', "entry 'a' has a non-numeric coordinate"),
     ],
 )
 def test_rejected_documents(text, reason):
