@@ -27,6 +27,10 @@ from isohyet.llm.workers import map_arrow
 
 CAPACITY = 4096
 RANK_GROUP = 500
+# Text that one task packs by itself: about 500 sequences, of which the last few may have room left.
+GROUP_BYTES = 8 << 20
+# What a row counts besides its text, so that many empty texts are spread out too.
+ROW_BYTES = 64
 
 
 def fullest_combination(counts: dict[int, int], room: int) -> Counter[int]:
@@ -179,6 +183,55 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def packed_sequences(
+    docs: DataFrame,
+    vocabulary: str,
+    capacity: int = CAPACITY,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    chunk_bytes: int = CHUNK_BYTES,
+    group_bytes: int = GROUP_BYTES,
+) -> DataFrame:
+    """Whole sequences of tokenised texts, as ``sequences`` returns them, with one shuffle of the ids.
+
+    Pieces are dealt out at random to groups of about ``group_bytes`` of text, and each group is
+    packed with minimum slack by one task. That leaves up to a few sequences with room in each
+    group; ``pack`` fills those too, but moves the ids twice. ``docs`` must be a stored table,
+    so that a repeated task deals its pieces out as before.
+    """
+    size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    pieces = token_pieces(docs, vocabulary, capacity, doc_id, text, chunk_bytes)
+    groups = 1 + size // group_bytes
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    about = [c for c in pieces.columns if c != "ids"]
+
+    def fill(table: pa.Table) -> pa.Table:
+        lengths = table["length"].to_numpy()
+        waiting = {int(n): np.flatnonzero(lengths == n).tolist() for n in np.unique(lengths)}
+        order, firsts = [], [0]
+        for chosen, times in combinations({n: len(rows) for n, rows in waiting.items()}, capacity):
+            for _ in range(times):
+                for length in sorted(chosen, reverse=True):
+                    order += [waiting[length].pop() for _ in range(chosen[length])]
+                firsts.append(len(order))
+        placed = table.take(pa.array(order, pa.int64())).combine_chunks()
+        ends = np.concatenate([[0], np.cumsum(lengths[order])])
+        offset = ends[:-1] - np.repeat(ends[firsts[:-1]], np.diff(firsts))
+        columns = [pa.array(offset), *[placed[c].combine_chunks() for c in about]]
+        listed = pa.StructArray.from_arrays(columns, ["offset", *about])
+        ids = placed["ids"].combine_chunks().flatten()
+        number = (table["_group"][0].as_py() << 32) + np.arange(len(firsts) - 1)
+        return pa.table({
+            "sequence_id": pa.array(number),
+            "ids": pa.ListArray.from_arrays(pa.array(ends[firsts], pa.int32()), ids),
+            "pieces": pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), listed),
+        })
+
+    fields = ", ".join(f"`{c}`: {pieces.schema[c].dataType.simpleString()}" for c in about)
+    schema = f"sequence_id long, ids array<int>, pieces array<struct<offset: bigint, {fields}>>"
+    return dealt.groupBy("_group").applyInArrow(fill, schema)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces, with their ids, of sequences of at most 4096 tokens."""
     return pack_texts(text_table(spark, tables_dir, "documents"), read_vocabulary(default_vocabulary()))
