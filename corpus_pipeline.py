@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from isohyet.llm.decontamination import contaminated
 from isohyet.llm.labelled import in_fold
 from isohyet.llm.ngram_join import near_duplicate_groups
-from isohyet.llm.packing import pack_texts, sequences
+from isohyet.llm.packing import packed_sequences
 from isohyet.llm.pseudonyms import pseudonymise, session_key
 from isohyet.llm.tables import stored, text_table
 from isohyet.llm.tokens import default_vocabulary, read_vocabulary
@@ -66,7 +66,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Texts are taken in small parts, since executors still hold memory of the stages before.
     """
-    return sequences(pack_texts(docs, read_vocabulary(default_vocabulary()), chunk_bytes=2 << 20))
+    return packed_sequences(docs, read_vocabulary(default_vocabulary()), chunk_bytes=2 << 20)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
