@@ -28,6 +28,7 @@ from isohyet.llm.workers import map_arrow
 SEED = 5
 COVERAGE = 0.6
 BLOCK_CHARACTERS = 20_000_000
+MATCHES_AT_ONCE = 1 << 20
 
 
 def tiled(matches: list[tuple[int, int, int]], length: int) -> int:
@@ -39,24 +40,65 @@ def tiled(matches: list[tuple[int, int, int]], length: int) -> int:
     """
     heap = [(-n, p, q) for n, p, q in matches]
     heapq.heapify(heap)
-    in_document: set[int] = set()
-    in_item: set[int] = set()
-    while heap and len(in_item) < length:
+    in_document = np.zeros(max((p + n for n, p, _ in matches), default=0), dtype=bool)
+    in_item = np.zeros(length, dtype=bool)
+    while heap and not in_item.all():
         size, p, q = heapq.heappop(heap)
-        start = None
-        free = [p + k not in in_document and q + k not in in_item for k in range(-size)]
-        if all(free):
-            in_document.update(range(p, p - size))
-            in_item.update(range(q, q - size))
+        taken = in_document[p : p - size] | in_item[q : q - size]
+        if not taken.any():
+            in_document[p : p - size] = in_item[q : q - size] = True
             continue
-        for k, open_ in enumerate([*free, False]):
-            if open_ and start is None:
-                start = k
-            elif not open_ and start is not None:
-                if k - start >= SEED:
-                    heapq.heappush(heap, (start - k, p + start, q + start))
-                start = None
-    return len(in_item)
+        edges = np.flatnonzero(np.diff(taken, prepend=True, append=True))
+        for start, end in edges.reshape(-1, 2).tolist():
+            if end - start >= SEED:
+                heapq.heappush(heap, (start - end, p + start, q + start))
+    return int(in_item.sum())
+
+
+class Places:
+    """Where the seeds of benchmark items stand, by the seed and its neighbour on one side.
+
+    A run of equal words starts where two equal seeds follow different ones, and ends where
+    different ones follow. Looking up only those keeps a word that is repeated thousands of times
+    in both texts from being listed once for each pair of its places.
+    """
+
+    def __init__(self, codes: np.ndarray, neighbours: np.ndarray, distinct: int):
+        self.step = distinct + 2
+        keys = codes * self.step + neighbours + 1
+        self.order = np.argsort(keys, kind="stable")
+        self.keys = keys[self.order]
+
+    def _ranges(self, codes: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last place of each code's seeds before and after those with the same neighbour."""
+        same = codes * self.step + np.where(neighbours < 0, self.step - 1, neighbours + 1)
+        edges = [
+            np.searchsorted(self.keys, codes * self.step),
+            np.searchsorted(self.keys, same, side="left"),
+            np.searchsorted(self.keys, same, side="right"),
+            np.searchsorted(self.keys, (codes + 1) * self.step),
+        ]
+        return np.concatenate(edges[::2]), np.concatenate(edges[1::2])
+
+    def count(self, codes: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+        """How many places ``differing`` finds for each seed."""
+        first, last = self._ranges(codes, neighbours)
+        return (last - first).reshape(2, -1).sum(axis=0)
+
+    def differing(self, codes: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (index into ``codes``, seed of an item) of equal seeds with different neighbours."""
+        first, last = self._ranges(codes, neighbours)
+        sizes = last - first
+        found = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.repeat(np.tile(np.arange(len(codes)), 2), sizes), self.order[found]
+
+
+def _neighbours(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes before and after each code in its own text; -1 where there is none."""
+    before, after = np.roll(codes, 1), np.roll(codes, -1)
+    filled = np.flatnonzero(np.diff(starts))
+    before[starts[filled]] = after[starts[filled + 1] - 1] = -1
+    return before, after
 
 
 class Benchmark:
@@ -66,45 +108,61 @@ class Benchmark:
         words, offsets = word_hashes(pa.array(texts, pa.string()))
         seeds, starts = shingle_hashes(words, offsets, SEED)
         self.ids, self.lengths = ids, np.diff(offsets)
-        owner = np.repeat(np.arange(len(ids)), np.diff(starts))
-        place = np.arange(len(seeds)) - starts[owner]
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.owner, self.place = seeds[order], owner[order], place[order]
-        # A quick test on 16 bits of the hash turns away almost all words of clean texts.
+        self.owner = np.repeat(np.arange(len(ids)), np.diff(starts))
+        self.place = np.arange(len(seeds)) - starts[self.owner]
+        self.seeds, codes = np.unique(seeds, return_inverse=True)
+        before, after = _neighbours(codes, starts)
+        self.by_start, self.by_end = (Places(codes, side, len(self.seeds)) for side in (before, after))
+        # A quick test on 20 bits of the hash turns away almost all words of clean texts.
         self.known = np.zeros(1 << 20, dtype=bool)
         self.known[self.seeds >> np.uint64(44)] = True
 
+    def _codes(self, seeds: np.ndarray) -> np.ndarray:
+        """The number of each seed among those of the items, or -1."""
+        codes = np.full(len(seeds), -1)
+        at = np.flatnonzero(self.known[seeds >> np.uint64(44)])
+        found = np.searchsorted(self.seeds, seeds[at])
+        same = self.seeds[np.minimum(found, len(self.seeds) - 1)] == seeds[at] if len(at) else at
+        codes[at] = np.where(same, found, -1)
+        return codes
+
     def covered(self, texts: pa.Array, coverage: float) -> Iterator[tuple[int, int, float]]:
         """(text, item, covered share) for each pair with a share of ``coverage`` or more."""
         words, offsets = word_hashes(texts)
         seeds, starts = shingle_hashes(words, offsets, SEED)
-        at = np.flatnonzero(self.known[seeds >> np.uint64(44)])
-        first = np.searchsorted(self.seeds, seeds[at], side="left")
-        count = np.searchsorted(self.seeds, seeds[at], side="right") - first
-        at, first, count = at[count > 0], first[count > 0], count[count > 0]
-        hit = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        at = np.repeat(at, count)
+        codes = self._codes(seeds)
+        before, after = _neighbours(codes, starts)
+        at = np.flatnonzero(codes >= 0)
         text = np.searchsorted(starts, at, side="right") - 1
-        item, there, here = self.owner[hit], self.place[hit], at - starts[text]
-        # Seeds on one diagonal of one pair, next to each other, are one longer match.
-        order = np.lexsort((here, here - there, item, text))
-        text, item, there, here = text[order], item[order], there[order], here[order]
-        pair = np.diff(text, prepend=-1).astype(bool) | np.diff(item, prepend=-1).astype(bool)
-        new = pair | (np.diff(here - there, prepend=-1) != 0) | (np.diff(here, prepend=-1) != 1)
-        runs = np.flatnonzero(new)
-        sizes = np.diff(np.append(runs, len(new)))
-        groups = np.append(np.flatnonzero(pair[runs]), len(runs))
+        # Whole texts at a time, with about ``MATCHES_AT_ONCE`` matches.
+        part = np.cumsum(self.by_start.count(codes[at], before[at])) // MATCHES_AT_ONCE
+        cuts = np.flatnonzero(np.diff(text, prepend=-1, append=-1))
+        cuts = cuts[np.flatnonzero(np.diff(np.append(part, -1)[cuts], prepend=-1))]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            yield from self._tiled_pairs(at[a:b], text[a:b], at[a:b] - starts[text[a:b]], codes, before, after, coverage)
+
+    def _tiled_pairs(
+        self, at: np.ndarray, text: np.ndarray, here: np.ndarray, codes: np.ndarray, before: np.ndarray, after: np.ndarray, coverage: float
+    ) -> Iterator[tuple[int, int, float]]:
+        ends = []
+        for places, side in ((self.by_start, before), (self.by_end, after)):
+            own, seed = places.differing(codes[at], side[at])
+            # On each diagonal of a pair, starts and ends of runs take turns.
+            order = np.lexsort((here[own], here[own] - self.place[seed], self.owner[seed], text[own]))
+            ends.append((own[order], seed[order]))
+        (first, seed), (last, _) = ends
+        sizes = np.minimum(here[last] - here[first] + SEED, self.lengths[self.owner[seed]])
+        pair = np.diff(text[first], prepend=-1).astype(bool) | np.diff(self.owner[seed], prepend=-1).astype(bool)
+        groups = np.append(np.flatnonzero(pair), len(pair))
         for a, b in zip(groups[:-1], groups[1:], strict=True):
-            start = runs[a]
-            length = int(self.lengths[item[start]])
-            matches = [
-                (min(int(n) + SEED - 1, length), int(here[r]), int(there[r])) for r, n in zip(runs[a:b], sizes[a:b], strict=True)
-            ]
+            item = int(self.owner[seed[a]])
+            length = int(self.lengths[item])
             # Tiles cover no more than all matches together, so most pairs need no tiling.
-            if sum(m[0] for m in matches) >= coverage * length:
-                share = tiled(matches, length) / length
+            if sizes[a:b].sum() >= coverage * length:
+                matches = zip(sizes[a:b].tolist(), here[first[a:b]].tolist(), self.place[seed[a:b]].tolist(), strict=True)
+                share = tiled(list(matches), length) / length
                 if share >= coverage:
-                    yield int(text[start]), int(item[start]), share
+                    yield int(text[first[a]]), item, share
 
 
 def contaminated(
