@@ -10,6 +10,7 @@ such as menus, forms and adverts, are left out by name, class or role.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -51,6 +52,10 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, int]] = []
         self.open: list[tuple[str, bool, int]] = []  # name, skipped, main element
+        # What is open by name, and for each open block its place and the inline elements inside it.
+        # No end tag or text has to search all that is open, so unclosed elements cost nothing.
+        self.names: Counter[str] = Counter()
+        self.levels: list[tuple[int, Counter[str]]] = [(-1, Counter())]
         self.parts: list[str] = []
         self.tags = self.linked = self.mains = 0
 
@@ -83,8 +88,23 @@ class BlockParser(HTMLParser):
         if tag in MAIN and not main and not skipped:
             self.mains += 1
             main = self.mains
+        self.names[tag] += 1
+        if tag in INLINE:
+            self.levels[-1][1][tag] += 1
+        else:
+            self.levels.append((len(self.open), Counter()))
         self.open.append((tag, skipped, main))
 
+    def _close(self, place: int) -> None:
+        """Close all open elements from ``place`` on."""
+        while len(self.open) > place:
+            name = self.open.pop()[0]
+            self.names[name] -= 1
+            if self.levels[-1][0] == len(self.open):
+                self.levels.pop()
+            else:
+                self.levels[-1][1][name] -= 1
+
     def _hinted(self, tag: str, values: dict[str, str | None]) -> bool:
         """Whether an element's attributes say that it holds no content."""
         if "hidden" in values or values.get("aria-hidden") == "true" or values.get("role") in ROLES:
@@ -93,30 +113,23 @@ class BlockParser(HTMLParser):
         return named and tag not in MAIN and tag not in ("html", "body")
 
     def _close_implied(self, tag: str) -> None:
-        for k in range(len(self.open) - 1, -1, -1):
-            name = self.open[k][0]
-            if name in CLOSED_BY:
-                if CLOSED_BY[name] is None or tag in CLOSED_BY[name]:
-                    del self.open[k:]
-                return
-            if name not in INLINE:
-                return
+        place = self.levels[-1][0]
+        name = self.open[place][0] if place >= 0 else None
+        if name in CLOSED_BY and (CLOSED_BY[name] is None or tag in CLOSED_BY[name]):
+            self._close(place)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag not in INLINE:
             self.end_block()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                return
-            if tag in INLINE and self.open[k][0] not in INLINE:
-                return
+        # An inline element never closes the block around it.
+        if self.levels[-1][1][tag] if tag in INLINE else self.names[tag]:
+            self._close(next(k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if not self._here()[0]:
             self.parts.append(data)
-            if any(name == "a" for name, *_ in reversed(self.open)):
+            if self.names["a"]:
                 self.linked += len(data)
 
 
