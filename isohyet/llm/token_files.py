@@ -26,7 +26,6 @@ from isohyet.llm.tokens import default_vocabulary, encoded_texts, read_vocabular
 from isohyet.llm.words import chunks
 from isohyet.plans.storage import work_root
 
-SEGMENTS = 1024
 # For each control byte, the lengths of its four numbers.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -74,7 +73,8 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, doc_id: str =
     """Tokenise whole texts and store them below ``path``.
 
     Null and empty texts have the end id alone. Rows that repeat an id are all stored, next
-    to each other; rows with a null id come first. Other columns of ``docs`` are not read.
+    to each other; rows with a null id come first. Ids may be of any type that Spark can sort.
+    Other columns of ``docs`` are not read.
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
 
@@ -116,25 +116,22 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, doc_id: str =
     spark.createDataFrame(list(enumerate(ranked)), "rank long, id long").coalesce(1).write.parquet(f"{path}/ids")
     ranks = np.zeros(max(ranked, default=0) + 1, dtype=np.uint32)
     ranks[ranked] = np.arange(len(ranked))
-    marks = raw.agg(F.percentile_approx("doc_id", [k / SEGMENTS for k in range(1, SEGMENTS)], 100_000)).first()[0]
-    marks = np.unique(marks or [])
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "ids"):
                 ids, sizes = numbers(part)
                 control, data = encode_numbers(ranks[ids], np.concatenate([[0], np.cumsum(sizes)]))
-                keys = part["doc_id"]
-                segment = np.searchsorted(marks, keys.fill_null(0).to_numpy(zero_copy_only=False), side="left")
-                segment[keys.is_null().to_numpy(zero_copy_only=False)] = -1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(segment, pa.int64()), keys, part["n_tokens"], pa.array(control, pa.binary()), pa.array(data, pa.binary())],
-                    ["segment", "doc_id", "n_tokens", "control", "data"],
+                    [part["doc_id"], part["n_tokens"], pa.array(control, pa.binary()), pa.array(data, pa.binary())],
+                    ["doc_id", "n_tokens", "control", "data"],
                 )
 
-    schema = f"segment long, doc_id {id_type}, n_tokens long, control binary, data binary"
+    schema = f"doc_id {id_type}, n_tokens long, control binary, data binary"
     compressed = raw.mapInArrow(compress, schema)
     ordered = compressed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Ranges of ids are numbered in their order, so a file's segment is its range.
+    ordered = ordered.select(F.spark_partition_id().cast("long").alias("segment"), "*")
     ordered.write.option("compression", "zstd").parquet(f"{path}/documents")
 
 
