@@ -61,7 +61,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
         kinds / some[:, None], np.log1p(sizes), np.log1p(counts), total(lengths[codes]) / per_word,
         np.log1p(sizes / (kinds[:, 5] + 1)), distinct / per_word, total(same) / per_word, total(marked[codes]) / per_word,
         np.log1p(longest),
-    ]) * (sizes > 0)[:, None]
+    ]) * (sizes > 0)[:, None]
 
 
 @dataclass

@@ -4,8 +4,8 @@ Each word is looked up in a small lexicon of insults, threats, targets, negation
 of reported speech. The words found in one clause form a short string of symbols. Transducers
 rewrite it: one weakens what is only reported, one what is denied, one strengthens what is
 aimed at somebody. They are composed into one machine, whose outputs are counted per text.
-A logistic model, fitted to labelled texts, turns the counts into a score. A word by itself
-is never scored, only its reading in a clause.
+A logistic model, fitted to labelled texts, turns the counts into a score. It starts from weights
+that trust an aimed insult or threat most and one aimed at nobody least; labels can change them.
 
 The built-in lexicon is English. Insults of other languages and groups are learned: words that
 labelled toxic texts use far more often than chance allows.
@@ -41,12 +41,14 @@ LEXICON = {
         reports said says shouted told wrote yelled""",
 }
 # What the composed machine can find in a clause.
-READINGS = ["insult", "aimed_insult", "denied_insult", "reported_insult", "threat", "aimed_threat", "mild_threat", "learned_insult"]
+READINGS = [
+    "insult", "aimed_insult", "denied_insult", "reported_insult", "threat", "aimed_threat", "mild_threat",
+    "learned_insult", "aimed_learned_insult",
+]
 # Weights before any label is seen: the grammar's own judgement of each reading.
-PRIOR = np.array([2.0, 3.0, 0.5, 0.5, 0.3, 1.5, 0.0, 1.0])
+PRIOR = np.array([1.0, 3.0, 0.5, 0.5, 0.3, 1.5, 0.0, 1.0, 3.0])
 BIAS = -2.0
 MARKS = ".,;:!?\"'()[]{}<>*#$%&|/\\-_~`…“”‘’«»„¿¡"
-LEARNED_WORDS = 5_000
 # In nats. Among a million words, chance alone would pass a few.
 EVIDENCE = 10.0
 
@@ -85,10 +87,12 @@ def compose(machines: list[Transducer], symbols: str) -> dict[tuple[State, str],
 REPORTING = Transducer({(0, "R"): ("R", 1), (1, "I"): ("i", 1), (1, "L"): ("i", 1), (1, "T"): ("t", 1)})
 # A negation denies the next insult (d) or threat (t).
 DENYING = Transducer({(0, "N"): ("N", 1), (1, "I"): ("d", 0), (1, "L"): ("d", 0), (1, "T"): ("t", 0)})
-# A target aims what follows it in the clause (A, B).
-AIMING = Transducer({(0, "Y"): ("Y", 1), (1, "I"): ("A", 1), (1, "T"): ("B", 1)})
+# A target aims what follows it in the clause (A, M, B).
+AIMING = Transducer({(0, "Y"): ("Y", 1), (1, "I"): ("A", 1), (1, "L"): ("M", 1), (1, "T"): ("B", 1)})
 GRAMMAR = compose([REPORTING, DENYING, AIMING], "ITYNRL")
-OUTPUTS = {"I": 0, "A": 1, "d": 2, "i": 3, "T": 4, "B": 5, "t": 6, "L": 7}
+OUTPUTS = {"I": 0, "A": 1, "d": 2, "i": 3, "T": 4, "B": 5, "t": 6, "L": 7, "M": 8}
+# Readings that a target after them aims, and what they become.
+AIMED = {"I": "A", "L": "M", "T": "B"}
 
 
 def read_clause(symbols: str) -> np.ndarray:
@@ -101,8 +105,9 @@ def read_clause(symbols: str) -> np.ndarray:
             counts[OUTPUTS[out]] += 1
     # A target may also follow: "kill them", "idiot, you".
     if symbols.rstrip("NR").endswith("Y"):
-        counts[1], counts[0] = counts[1] + counts[0], 0
-        counts[5], counts[4] = counts[5] + counts[4], 0
+        for free, aimed in AIMED.items():
+            counts[OUTPUTS[aimed]] += counts[OUTPUTS[free]]
+            counts[OUTPUTS[free]] = 0
     return counts
 
 
@@ -115,7 +120,7 @@ def learned_insults(sample: DataFrame) -> list[str]:
     """Words that mark toxic texts among the rows (text, label) of ``sample``.
 
     A word counts once a text. Its share of toxic texts must exceed the sample's by so much
-    that its likelihood ratio passes ``EVIDENCE``. At most ``LEARNED_WORDS`` are returned.
+    that its likelihood ratio passes ``EVIDENCE``. The size of ``sample`` bounds how many there can be.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +148,7 @@ def learned_insults(sample: DataFrame) -> list[str]:
     other = F.when(share < 1, (F.col("texts") - F.col("toxic")) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
     evidence = F.col("toxic") * F.log(share / rate) + other
     strong = counts.where((F.col("toxic") > 0) & (share > 0.5)).withColumn("evidence", evidence)
-    strong = strong.where(F.col("evidence") > EVIDENCE).orderBy(F.desc("evidence"), "word").limit(LEARNED_WORDS)
+    strong = strong.where(F.col("evidence") > EVIDENCE).orderBy(F.desc("evidence"), "word")
     return [r["word"] for r in strong.collect()]
 
 

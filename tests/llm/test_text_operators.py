@@ -1,8 +1,11 @@
 """Each text operator on small made-up rows with odd cases, against plain Python."""
 
 import hashlib
+import itertools
 import os
 import re
+import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -68,9 +71,16 @@ def test_packing_places_every_piece_once(spark, vocabulary, whole_ids):
     assert packing.pack_texts(documents(spark, []), vocabulary).count() == 0
 
 
-def test_sequences_hold_every_text(spark, vocabulary, whole_ids):
+@pytest.mark.parametrize("pack", [
+    lambda docs, vocabulary: packing.sequences(packing.pack_texts(docs, vocabulary)),
+    packing.packed_sequences,
+    lambda docs, vocabulary: packing.packed_sequences(docs, vocabulary, group_bytes=20_000),
+])
+def test_sequences_hold_every_text(spark, vocabulary, whole_ids, pack):
     texts = ODD + [" ".join(words_from(i, n)) for i, n in enumerate([3, 900, 1500, 20] * 4)] + ["same"] * 3
-    rows = packing.sequences(packing.pack_texts(documents(spark, texts), vocabulary)).collect()
+    assert pack(documents(spark, []), vocabulary).count() == 0
+    rows = pack(documents(spark, texts), vocabulary).collect()
+    assert len({r.sequence_id for r in rows}) == len(rows)
     parts = {}
     for r in rows:
         ends = [p.offset for p in r.pieces[1:]] + [len(r.ids)]
@@ -128,6 +138,14 @@ def test_token_files_round_trip(spark, vocabulary, whole_ids, scratch):
     assert read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_token_files_take_text_ids(spark, vocabulary, whole_ids, scratch):
+    rows = [(None, "none"), ("b", "two words"), ("a", None), ("", "empty id"), ("b", "two words"), ("ß", "last")]
+    write_token_files(spark.createDataFrame(rows, "doc_id string, text string"), vocabulary, f"{scratch}/tokens")
+    got = read_token_files(spark, f"{scratch}/tokens", with_ids=True).orderBy("start").collect()
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or ""))
+    assert [(r.doc_id, r.ids) for r in got] == [(k, whole_ids(t).tolist()) for k, t in expected]
+
+
 def test_numbers_of_every_length_survive_encoding():
     numbers = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], dtype=np.uint32)
     offsets = np.array([0, 0, 5, 9])
@@ -185,13 +203,53 @@ def test_benchmark_passages_are_found_in_any_order(spark):
     assert decontamination.contaminated(documents(spark, []), items).count() == 0
 
 
+def plain_coverage(document, item, seed=decontamination.SEED):
+    """Greedy string tiling by trying every pair of places, over and over."""
+    width = min(seed, len(item))
+    free_a, free_b, covered = [True] * len(document), [True] * len(item), 0
+    while True:
+        best = (0, 0, 0)
+        for p in range(len(document)):
+            for q in range(len(item)):
+                n = 0
+                while p + n < len(document) and q + n < len(item) and free_a[p + n] and free_b[q + n] and document[p + n] == item[q + n]:
+                    n += 1
+                best = max(best, (n, -p, -q))
+        n, p, q = best[0], -best[1], -best[2]
+        if n < width:
+            return covered / len(item)
+        free_a[p : p + n] = free_b[q : q + n] = [False] * n
+        covered += n
+
+
+def test_coverage_matches_plain_tiling():
+    random = np.random.default_rng(4)
+    items = [[f"w{k}" for k in random.integers(0, 3, n)] for n in (8, 14, 20, 25)] + [["w0"] * 12]
+    texts = [[f"w{k}" for k in random.integers(0, 3, n)] for n in random.integers(5, 45, 25)] + [["w0"] * 30, items[2][10:] + ["x"] + items[2][:10], []]
+    block = decontamination.Benchmark(list(range(len(items))), [" ".join(x) for x in items])
+    got = {(t, i): share for t, i, share in block.covered(pa.array([" ".join(x) for x in texts]), 0.3)}
+    expected = {(t, i): plain_coverage(a, b) for t, a in enumerate(texts) for i, b in enumerate(items)}
+    assert got == pytest.approx({k: v for k, v in expected.items() if v >= 0.3})
+
+
+def test_words_repeated_thousands_of_times_need_little_room():
+    block = decontamination.Benchmark([1, 2], ["a " * 800, "a b " * 400])
+    texts = pa.array(["a " * 20_000, "b a " * 20_000, ("a " * 700 + "c ") * 40])
+    tracemalloc.start()
+    got = {(t, i): share for t, i, share in block.covered(texts, 0.6)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got == {(0, 0): 1, (1, 1): 1, (2, 0): 1}
+    assert peak < 200_000_000
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Personal values made up for this test.
     texts = [
         "card 4111111111111111, again 4111-1111-1111-1111", "call +1 (017) 555-7713!", "from 97.51.17.173", "born 1984-02-29",
         "mail jo.doe@mail7.example.com", 'token = "681c09b8e90e7e8c9575180f595f646cf2969054"',
         "order 9807915762804490, pi 3.14159265358979, on 99/99/1999", "plain", "", None,
-    ]
+    ]
     docs = documents(spark, texts).union(documents(spark, texts, 100))
     rows = {r.doc_id: r.text for r in pseudonyms.pseudonymise(docs, "key").collect()}
     assert all(rows[i] == rows[100 + i] for i in range(len(texts)))
@@ -261,14 +319,14 @@ def test_url_rules(spark):
     urls = [
         "http://A.Example.org/es/1?x", "https://example.org/en/15", "https://example.org/en/25", "http://org", "http://x.com/de/",
         "http://notexample.org/es/", "ftp://com/fr/#a", "example.org/es/", "", None, "http://x.net/fr/", "http://a://b.org/es/",
-    ]
+    ]
     rules = spark.createDataFrame([*url_rules.PAGE_RULES, ("block", None, "/")], "verdict string, host string, path string")
     table = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id int, url string, rule string")
     got = [(r.rule, r.verdict) for r in url_rules.judge_urls(table, rules).orderBy("page_id").collect()]
     assert got == [
         ("example.org/es/", "block"), ("example.org/en/1", "block"), ("org/", "allow"), (None, "allow"), ("com/de/", "block"),
         ("org/", "allow"), ("com/fr/", "allow"), (None, "allow"), (None, "allow"), (None, "allow"), (None, "allow"), (None, "allow"),
-    ]
+    ]
 
 
 def test_main_text_of_pages(spark):
@@ -287,6 +345,13 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in got.values())
 
 
+def test_pages_of_unclosed_elements_end_soon():
+    began = time.monotonic()
+    for part in ("<div>x", "<i>x", "<i><div>x</div>", "<b><div><i>x</b>", "<p><a>x"):
+        assert html_text.main_text(part * 30_000).count("x") in (0, 30_000)
+    assert time.monotonic() - began < 30
+
+
 def test_short_blocks_inside_plain_text_are_kept():
     paragraph = "Plain words of a long text. " * 22
     items = [f"item {i} of a short list {i}" for i in range(7)]
@@ -307,10 +372,32 @@ def test_clauses_are_read_in_context():
     assert names[1] == ["reported_insult"] and names[4] == ["aimed_threat"] and names[5:] == [[], []]
 
 
+def test_composed_grammar_equals_its_transducers_run_in_turn():
+    for length in range(1, 6):
+        for symbols in itertools.product("ITYNRL", repeat=length):
+            expected = list(symbols)
+            for machine in (toxicity.REPORTING, toxicity.DENYING, toxicity.AIMING):
+                state = 0
+                for k, symbol in enumerate(expected):
+                    expected[k], state = machine.step(state, symbol)
+            got, state = [], (0, 0, 0)
+            for symbol in symbols:
+                out, state = toxicity.GRAMMAR[state, symbol]
+                got.append(out)
+            assert got == expected
+
+
+def test_learned_insults_are_read_like_others():
+    texts = ["you zorb", "a zorb", "you are not a zorb", "he said you zorb", "zorb, you", "what a zorb you are you"]
+    counts = toxicity.clause_readings(pa.array(texts), ["zorb"])
+    names = [[toxicity.READINGS[k] for k in np.flatnonzero(row)] for row in counts]
+    assert [x[0] for x in names] == ["aimed_learned_insult", "learned_insult", "denied_insult", "reported_insult", "learned_insult", "aimed_learned_insult"]
+
+
 @pytest.mark.parametrize("fit, score, label, folds, number, least", [
     (toxicity.fit_toxicity, toxicity.toxicity_scores, "toxic", 5, 0, 0.95),
     (quality.fit_quality, quality.quality_scores, "quality", 3, 1, 0.95),
-])
+])
 def test_held_out_accuracy(spark, sf001, fit, score, label, folds, number, least):
     docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     held_out = in_fold("doc_id", folds, number)
