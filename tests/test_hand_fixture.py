@@ -1,11 +1,14 @@
 """Expected results on the hand fixture, worked out from the rules each job states."""
 
 import datetime as dt
+import json
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 
 from fixture import hand_bronze, hand_labels, hand_requests
+from isohyet.functions import payload_text
 from isohyet.operators import analytics, layers, quality, selections, versions
 from isohyet.operators.layers import silver_hourly_history
 
@@ -188,6 +191,18 @@ def test_payload_series_keeps_text_as_written(spark):
     assert row.temperature_2m is None and row.time == ["2026-03-02T00:00"]
 
 
+def test_payload_lists_are_decoded_a_few_at_a_time():
+    # Made-up payloads, in one batch of about 6 MB.
+    bodies = [json.dumps({"hourly": {"time": [f"{i}"] * 400}}) for i in range(2000)] + [None]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(2001)), "body": bodies})
+    parts = list(payload_text.decoded_batches(iter([batch]), "body"))
+    longest = 2 * payload_text.DECODED_BYTES // len(bodies[0])
+    assert len(parts) > 3 and max(p.num_rows for p in parts) < longest
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [r["id"] for r in rows] == list(range(2001))
+    assert all(r["time"] == [str(r["id"])] * 400 for r in rows[:-1]) and rows[-1]["time"] is None
+
+
 def test_payload_shape_audit(spark):
     bronze = hand_bronze(spark, id4={"time": ["2026-03-02T00:00", "2026-03-02T00:00", None], "temperature_2m": [1, 2, 3, 4]})
     rows = by_key(quality.payload_shape_audit(bronze).collect(), "bronze_record_id")
