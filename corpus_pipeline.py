@@ -64,9 +64,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences.
 
-    Texts are taken in small parts, since executors still hold memory of the stages before.
+    Texts are taken in small parts and fewer word parts are remembered, since executors still
+    hold memory of the stages before.
     """
-    return packed_sequences(docs, read_vocabulary(default_vocabulary()), chunk_bytes=2 << 20)
+    return packed_sequences(docs, read_vocabulary(default_vocabulary()), chunk_bytes=1 << 20, kept_pieces=100_000)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

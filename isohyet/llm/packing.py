@@ -13,16 +13,17 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isohyet.functions.frames import with_running_total
 from isohyet.llm.tables import stored, text_table
-from isohyet.llm.tokens import CHUNK_BYTES, default_vocabulary, encoded_texts, encoder_name, read_vocabulary
+from isohyet.llm.tokens import CHUNK_BYTES, KEPT_PIECES, default_vocabulary, encoded_texts, encoder_name, read_vocabulary
 from isohyet.llm.workers import map_arrow
 
 CAPACITY = 4096
@@ -31,6 +32,8 @@ RANK_GROUP = 500
 GROUP_BYTES = 8 << 20
 # What a row counts besides its text, so that many empty texts are spread out too.
 ROW_BYTES = 64
+# Packed sequences that a task hands on at once, about 1 MB of ids.
+SENT_SEQUENCES = 64
 
 
 def fullest_combination(counts: dict[int, int], room: int) -> Counter[int]:
@@ -129,6 +132,29 @@ def pack(pieces: DataFrame, key: list[str], row: str, capacity: int = CAPACITY)
     return placed.select(*[c for c in pieces.columns if c != "ids"], "sequence_id", "offset", *[c for c in pieces.columns if c == "ids"])
 
 
+def _cutter(
+    vocabulary: str, capacity: int, doc_id: str, text: str, chunk_bytes: int, kept_pieces: int = KEPT_PIECES
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What tasks do for ``token_pieces``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, ids, offsets in encoded_texts(batches, vocabulary, text, chunk_bytes, kept_pieces):
+            sizes = np.diff(offsets)
+            pieces = -(-sizes // capacity)
+            owner = np.repeat(np.arange(len(sizes)), pieces)
+            piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * capacity
+            length = np.minimum(sizes[owner] - start, capacity)
+            first = offsets[owner] + start
+            crcs = [zlib.crc32(ids[a : a + n]) for a, n in zip(first, length, strict=True)]
+            columns = [part[doc_id].take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length)]
+            cuts = pa.array(np.append(first, len(ids)), pa.int32())
+            columns += [pa.array(crcs, pa.int64()), pa.ListArray.from_arrays(cuts, pa.array(ids.view(np.int32)))]
+            yield pa.RecordBatch.from_arrays(columns, [doc_id, "piece", "start", "length", "ids_crc32", "ids"])
+
+    return cut
+
+
 def token_pieces(
     docs: DataFrame,
     vocabulary: str,
@@ -145,23 +171,8 @@ def token_pieces(
     1. Other columns of ``docs`` are not read.
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, ids, offsets in encoded_texts(batches, vocabulary, text, chunk_bytes):
-            sizes = np.diff(offsets)
-            pieces = -(-sizes // capacity)
-            owner = np.repeat(np.arange(len(sizes)), pieces)
-            piece = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            start = piece * capacity
-            length = np.minimum(sizes[owner] - start, capacity)
-            first = offsets[owner] + start
-            crcs = [zlib.crc32(ids[a : a + n]) for a, n in zip(first, length, strict=True)]
-            columns = [part[doc_id].take(pa.array(owner)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length)]
-            cuts = pa.array(np.append(first, len(ids)), pa.int32())
-            columns += [pa.array(crcs, pa.int64()), pa.ListArray.from_arrays(cuts, pa.array(ids.view(np.int32)))]
-            yield pa.RecordBatch.from_arrays(columns, [doc_id, "piece", "start", "length", "ids_crc32", "ids"])
-
     schema = f"`{doc_id}` {id_type}, piece int, start long, length long, ids_crc32 long, ids array<int>"
+    cut = _cutter(vocabulary, capacity, doc_id, text, chunk_bytes)
     return map_arrow(docs.select(doc_id, text), cut, schema, keeps=encoder_name(vocabulary))
 
 
@@ -191,22 +202,30 @@ def packed_sequences(
     text: str = "text",
     chunk_bytes: int = CHUNK_BYTES,
     group_bytes: int = GROUP_BYTES,
+    kept_pieces: int = KEPT_PIECES,
 ) -> DataFrame:
-    """Whole sequences of tokenised texts, as ``sequences`` returns them, with one shuffle of the ids.
+    """Whole sequences of tokenised texts, as ``sequences`` returns them, without a shuffle of the ids.
 
-    Pieces are dealt out at random to groups of about ``group_bytes`` of text, and each group is
-    packed with minimum slack by one task. That leaves up to a few sequences with room in each
-    group; ``pack`` fills those too, but moves the ids twice. ``docs`` must be a stored table,
-    so that a repeated task deals its pieces out as before.
+    Documents are dealt out at random to groups of about ``group_bytes`` of text. One task
+    tokenises a group and packs it with minimum slack, so it holds the ids of that group only.
+    That leaves up to a few sequences with room in each group; ``pack`` fills those too, but
+    moves the ids twice. ``docs`` must be a stored table, so that a repeated task deals its
+    documents out as before.
     """
     size = docs.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES)).first()[0] or 0
-    pieces = token_pieces(docs, vocabulary, capacity, doc_id, text, chunk_bytes)
-    groups = 1 + size // group_bytes
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
-    about = [c for c in pieces.columns if c != "ids"]
-
-    def fill(table: pa.Table) -> pa.Table:
-        lengths = table["length"].to_numpy()
+    dealt = docs.select(doc_id, text, F.xxhash64(F.monotonically_increasing_id()).alias("_deal"))
+    groups = dealt.repartition(1 + size // group_bytes, "_deal").select(doc_id, text)
+    cut = _cutter(vocabulary, capacity, doc_id, text, chunk_bytes, kept_pieces)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = list(cut(batches))
+        if not pieces:
+            return
+        table = pa.Table.from_batches(pieces)
+        pieces.clear()
+        group = table.combine_chunks().to_batches()[0]
+        del table
+        lengths = group["length"].to_numpy()
         waiting = {int(n): np.flatnonzero(lengths == n).tolist() for n in np.unique(lengths)}
         order, firsts = [], [0]
         for chosen, times in combinations({n: len(rows) for n, rows in waiting.items()}, capacity):
@@ -214,22 +233,26 @@ def packed_sequences(
                 for length in sorted(chosen, reverse=True):
                     order += [waiting[length].pop() for _ in range(chosen[length])]
                 firsts.append(len(order))
-        placed = table.take(pa.array(order, pa.int64())).combine_chunks()
-        ends = np.concatenate([[0], np.cumsum(lengths[order])])
-        offset = ends[:-1] - np.repeat(ends[firsts[:-1]], np.diff(firsts))
-        columns = [pa.array(offset), *[placed[c].combine_chunks() for c in about]]
-        listed = pa.StructArray.from_arrays(columns, ["offset", *about])
-        ids = placed["ids"].combine_chunks().flatten()
-        number = (table["_group"][0].as_py() << 32) + np.arange(len(firsts) - 1)
-        return pa.table({
-            "sequence_id": pa.array(number),
-            "ids": pa.ListArray.from_arrays(pa.array(ends[firsts], pa.int32()), ids),
-            "pieces": pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), listed),
-        })
-
-    fields = ", ".join(f"`{c}`: {pieces.schema[c].dataType.simpleString()}" for c in about)
-    schema = f"sequence_id long, ids array<int>, pieces array<struct<offset: bigint, {fields}>>"
-    return dealt.groupBy("_group").applyInArrow(fill, schema)
+        number = TaskContext.get().partitionId() << 32
+        for a in range(0, len(firsts) - 1, SENT_SEQUENCES):
+            bounds = np.array(firsts[a : a + SENT_SEQUENCES + 1])
+            placed = group.take(pa.array(order[bounds[0] : bounds[-1]], pa.int64()))
+            ends = np.concatenate([[0], np.cumsum(placed["length"].to_numpy())])
+            bounds -= bounds[0]
+            offset = ends[:-1] - np.repeat(ends[bounds[:-1]], np.diff(bounds))
+            about = [c for c in placed.schema.names if c != "ids"]
+            listed = pa.StructArray.from_arrays([pa.array(offset), *[placed[c] for c in about]], ["offset", *about])
+            columns = [
+                pa.array(number + a + np.arange(len(bounds) - 1)),
+                pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), placed["ids"].flatten()),
+                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), listed),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["sequence_id", "ids", "pieces"])
+
+    id_type = docs.schema[doc_id].dataType.simpleString()
+    fields = f"offset: bigint, `{doc_id}`: {id_type}, piece: int, start: bigint, length: bigint, ids_crc32: bigint"
+    schema = f"sequence_id long, ids array<int>, pieces array<struct<{fields}>>"
+    return map_arrow(groups, fill, schema, keeps=encoder_name(vocabulary))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

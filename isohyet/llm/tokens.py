@@ -45,6 +45,7 @@ class WordEncoder:
     """
 
     def __init__(self, vocabulary: str):
+        self.kept_pieces = KEPT_PIECES
         self.whole = Tokenizer.from_str(vocabulary)
         self.model = self.whole.model
         self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -54,7 +55,7 @@ class WordEncoder:
     def _piece(self, piece: str) -> bytes:
         shown = piece if piece.isascii() else self.to_bytes.pre_tokenize_str(piece)[0][0]
         ids = np.array([t.id for t in self.model.tokenize(shown)], dtype=np.uint32).tobytes()
-        if len(self.pieces) >= KEPT_PIECES:
+        if len(self.pieces) >= self.kept_pieces:
             self.pieces.clear()
         self.pieces[piece] = ids
         return ids
@@ -118,13 +119,19 @@ def encoder_name(vocabulary: str) -> str:
 
 
 def encoded_texts(
-    batches: Iterator[pa.RecordBatch], vocabulary: str, text: str, chunk_bytes: int = CHUNK_BYTES
+    batches: Iterator[pa.RecordBatch],
+    vocabulary: str,
+    text: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    kept_pieces: int = KEPT_PIECES,
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Runs of rows with the ids and offsets of their texts.
 
-    Words are looked up once in each run, so fewer ``chunk_bytes`` take more time and less memory.
+    Words are looked up once in each run, and up to ``kept_pieces`` word parts are remembered from
+    run to run, so lower values of either take more time and less memory.
     """
     encoder = kept_in_process(encoder_name(vocabulary), lambda: WordEncoder(vocabulary))
+    encoder.kept_pieces = kept_pieces
     for batch in batches:
         for part in chunks(batch, text, chunk_bytes):
             yield part, *encoder.encode(part[text])

@@ -91,6 +91,13 @@ def test_sequences_hold_every_text(spark, vocabulary, whole_ids, pack):
         assert sum((parts[k] for k in sorted(parts) if k[0] == i), []) == whole_ids(text).tolist()
 
 
+def test_groups_are_tokenised_and_packed_by_one_task(spark, vocabulary):
+    packed = packing.packed_sequences(documents(spark, ["a few words", "others"]), vocabulary)
+    steps = [x.strip(" +-:*") for x in packed._jdf.queryExecution().executedPlan().toString().splitlines()]
+    python = [i for i, x in enumerate(steps) if "InArrow" in x]
+    assert len(python) == 1 and not any("Exchange" in x for x in steps[: python[0]])
+
+
 def test_pipeline_returns_the_tokens_of_its_documents(spark, sf001, whole_ids):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).limit(200)
     texts = {r.doc_id: r.text for r in docs.collect()}
